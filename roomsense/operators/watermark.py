@@ -1,0 +1,71 @@
+"""Which readings a 10-second event-time watermark drops, as a batch report.
+
+A stream with a watermark drops a reading from a window once the window has
+closed: its end is at or before the watermark, which trails the greatest
+event time seen in earlier micro-batches by the allowed delay. To report
+those drops over a stored topic, the topic is cut into micro-batches by
+broker time (one batch per trigger interval), the watermark of each batch is
+computed from the batches before it, and every (reading, window) pair is
+tested against the watermark of its batch.
+
+The per-batch table has one row per trigger interval that saw data, so it
+grows with the time span, not with the number of readings; its running
+maximum is the only step that orders rows globally.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from roomsense.operators.windows import DURATION_SECONDS, SLIDE_SECONDS, window_of
+
+
+def batch_watermarks(readings: DataFrame, delay_seconds: int, trigger_seconds: int) -> DataFrame:
+    """Per micro-batch: its watermark (null for the first batches)."""
+    slices = readings.groupBy("batch").agg(F.max("event_time").alias("max_event_time"))
+    before = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    return slices.select(
+        "batch",
+        (F.max("max_event_time").over(before) - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
+    )
+
+
+def late_data_report(
+    readings: DataFrame,
+    delay_seconds: int = 10,
+    trigger_seconds: int = 30,
+    duration_seconds: int = DURATION_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
+) -> DataFrame:
+    """(reading, window) pairs a watermark would drop, with the watermark and batch.
+
+    ``readings`` needs ``partition, offset, sensor_id, event_time,
+    broker_time``. Readings without an event time are in no window and are
+    not reported.
+    """
+    timed = readings.where(F.col("event_time").isNotNull()).withColumn(
+        "batch", F.floor(F.unix_micros("broker_time") / (trigger_seconds * 1_000_000)).cast("long")
+    )
+    marks = batch_watermarks(timed, delay_seconds, trigger_seconds)
+    pairs = timed.select(
+        "batch",
+        "partition",
+        "offset",
+        "sensor_id",
+        "event_time",
+        "broker_time",
+        window_of(F.col("event_time"), duration_seconds, slide_seconds).alias("w"),
+    )
+    dropped = pairs.join(marks, "batch").where(F.col("w.end") <= F.col("watermark"))
+    return dropped.select(
+        "partition",
+        "offset",
+        "sensor_id",
+        "event_time",
+        "broker_time",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "batch",
+        "watermark",
+    )
