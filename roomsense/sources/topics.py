@@ -139,6 +139,27 @@ class TopicFolder:
             writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
         writer.parquet(self.root)
 
+    def mirror_batch(self, records: DataFrame, batch_id: int, max_records_per_file: int | None = None) -> None:
+        """Copy records in the broker layout as they are, positions and times kept.
+
+        This replicates a topic (or part of one) into the folder, e.g. to
+        replay it later with a cap of ``max_records_per_file`` per trigger.
+        """
+        out = records.select(
+            *[c for c in RECORD_COLUMNS if c != "topic"],
+            F.lit(None).cast(HEADERS_TYPE).alias("headers"),
+            "topic",
+            F.lit(int(batch_id)).cast("long").alias("batch"),
+        )
+        writer = (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("topic", "batch")
+        )
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+        writer.parquet(self.root)
+
 
 def stamp_records(records: DataFrame, topic: str | None = None) -> DataFrame:
     """Give rows the folder record layout: position, append time and headers."""

@@ -44,13 +44,9 @@ def window_partials(
     )
 
 
-WINDOW_COMBINE = [
-    F.sum("readings").alias("readings"),
-    F.sum("t_sum").alias("t_sum"),
-    F.sum("t_count").alias("t_count"),
-    F.sum("h_sum").alias("h_sum"),
-    F.sum("h_count").alias("h_count"),
-]
+def window_combine() -> list:
+    """Merge of window partials: every part is a sum."""
+    return [F.sum(c).alias(c) for c in ("readings", "t_sum", "t_count", "h_sum", "h_count")]
 
 
 def averages_from_partials(table: DataFrame) -> DataFrame:
@@ -75,7 +71,7 @@ class WindowStatsUpsertJob:
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.table_root, ("window_start", "window_end"), WINDOW_COMBINE)
+        return KeyedTable(self.table_root, ("window_start", "window_end"), window_combine)
 
     def start(self, records: DataFrame):
         table = self.table
@@ -97,7 +93,9 @@ class WindowStatsUpsertJob:
         return None if current is None else averages_from_partials(current)
 
 
-ALERT_COMBINE = [F.max("latest").alias("latest"), F.sum("emissions").alias("emissions")]
+def alert_combine() -> list:
+    """Merge of alert parts: the newest record wins, emission counts add up."""
+    return [F.max("latest").alias("latest"), F.sum("emissions").alias("emissions")]
 
 
 @dataclass
@@ -111,7 +109,7 @@ class AlertStateUpsertJob:
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.table_root, ("window_start", "code"), ALERT_COMBINE)
+        return KeyedTable(self.table_root, ("window_start", "code"), alert_combine)
 
     def start(self, records: DataFrame):
         table = self.table
