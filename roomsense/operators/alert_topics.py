@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomsense.functions.readings import CORRUPT_FIELD
+from roomsense.functions.rows import with_values_once
 from roomsense.functions.text import is_json_object, utf8_text
 from roomsense.functions.times import event_time_lenient, utc_date
 from roomsense.schemas import READING_ALERT_JSON_SCHEMA, WINDOW_ALERT_JSON_SCHEMA
@@ -32,11 +33,12 @@ def _parse_objects(records: DataFrame, schema) -> DataFrame:
     text = records.select(
         "*", F.col("timestamp").alias("broker_time"), utf8_text(F.col("value")).alias("_text")
     )
-    parsed = text.withColumn(
-        "_j",
-        F.from_json(F.col("_text"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}),
+    parsed = with_values_once(
+        text,
+        _j=F.from_json(F.col("_text"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}),
     )
-    return parsed.where(is_json_object(F.col("_text"), F.col("_j"), F.col(f"_j.{CORRUPT_FIELD}")))
+    checked = with_values_once(parsed, _obj=is_json_object(F.col("_text"), F.col("_j"), F.col(f"_j.{CORRUPT_FIELD}")))
+    return checked.where(F.col("_obj"))
 
 
 def parse_window_alerts(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

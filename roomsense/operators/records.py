@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsense.functions.readings import CORRUPT_FIELD, parse_reading, reading_is_object
+from roomsense.functions.rows import with_values_once
 from roomsense.functions.text import utf8_text
 from roomsense.functions.times import event_time, utc_date
 
@@ -58,28 +59,38 @@ def decode_readings(
         F.col("value").alias("_bytes"),
         utf8_text(F.col("value")).alias("_text"),
     )
-    parsed = base.withColumn("_r", parse_reading(F.col("_text"), fractional))
-    checked = parsed.withColumn(
-        "reject_reason",
-        F.when(F.col("_bytes").isNull() | (F.length(F.col("_bytes")) == 0), F.lit(REASON_EMPTY))
+    parsed = with_values_once(base, _r=parse_reading(F.col("_text"), fractional))
+    checked = with_values_once(
+        parsed,
+        reject_reason=F.when(F.col("_bytes").isNull() | (F.length(F.col("_bytes")) == 0), F.lit(REASON_EMPTY))
         .when(F.col("_text").isNull(), F.lit(REASON_NOT_UTF8))
         .when(~reading_is_object(F.col("_text"), F.col("_r")), F.lit(REASON_NOT_JSON_OBJECT)),
     )
     ok = F.col("reject_reason").isNull()
-    fields = checked.select(
+    timestamp_text = F.when(ok, F.col("_r.timestamp"))
+    fields = with_values_once(
+        checked,
+        sensor_id=F.when(ok, F.col("_r.sensor_id")),
+        timestamp_text=timestamp_text,
+        temperature=F.when(ok, F.col("_r.temperature")),
+        humidity=F.when(ok, F.col("_r.humidity")),
+        corrupt=~ok | F.col(f"_r.{CORRUPT_FIELD}").isNotNull(),
+        event_time=event_time(timestamp_text, strict_time),
+    )
+    return fields.select(
         "topic",
         "partition",
         "offset",
         "broker_time",
         *keep,
         "reject_reason",
-        F.when(ok, F.col("_r.sensor_id")).alias("sensor_id"),
-        F.when(ok, F.col("_r.timestamp")).alias("timestamp_text"),
-        F.when(ok, F.col("_r.temperature")).alias("temperature"),
-        F.when(ok, F.col("_r.humidity")).alias("humidity"),
-        (~ok | F.col(f"_r.{CORRUPT_FIELD}").isNotNull()).alias("corrupt"),
+        "sensor_id",
+        "timestamp_text",
+        "temperature",
+        "humidity",
+        "corrupt",
+        "event_time",
     )
-    return fields.withColumn("event_time", event_time(F.col("timestamp_text"), strict_time))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -9,13 +9,28 @@ from roomsense.sources.tables import ALERT_RECORDS, ALERT_RULES, SENSOR_MESSAGES
 from roomsense.sources.topics import READINGS_TOPIC, read_export
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by one task, which then
+    parses every record alone. When the scan yields fewer partitions than
+    the default parallelism, the records are dealt round-robin over that many
+    partitions before any parsing. Inputs large enough to fill the cluster
+    are left as they are, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def sensor_records(spark: SparkSession, tables_dir: str, topic: str | None = READINGS_TOPIC) -> DataFrame:
     """Records of the readings topic (all topics when ``topic`` is None)."""
-    return read_export(spark, table_path(tables_dir, SENSOR_MESSAGES), topic)
+    return spread_small_input(read_export(spark, table_path(tables_dir, SENSOR_MESSAGES), topic))
 
 
 def alert_records(spark: SparkSession, tables_dir: str, topics=None) -> DataFrame:
-    return read_export(spark, table_path(tables_dir, ALERT_RECORDS), topics)
+    return spread_small_input(read_export(spark, table_path(tables_dir, ALERT_RECORDS), topics))
 
 
 def rules_text(spark: SparkSession, tables_dir: str) -> DataFrame:
