@@ -24,6 +24,19 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
+def spread_stream_like(stream: DataFrame, files: DataFrame) -> DataFrame:
+    """Spread a file stream whose files scan into fewer partitions than cores.
+
+    ``files`` is a batch read of the same files; its scan layout decides,
+    as in :func:`spread_small_input`. Each micro-batch is then dealt
+    round-robin over the cores before parsing.
+    """
+    cores = stream.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return stream.repartition(cores)
+    return stream
+
+
 def sensor_records(spark: SparkSession, tables_dir: str, topic: str | None = READINGS_TOPIC) -> DataFrame:
     """Records of the readings topic (all topics when ``topic`` is None)."""
     return spread_small_input(read_export(spark, table_path(tables_dir, SENSOR_MESSAGES), topic))

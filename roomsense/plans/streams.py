@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from roomsense.operators.readings import usable_readings
 from roomsense.operators.watermark import late_data_report
 from roomsense.operators.windows import window_averages
-from roomsense.plans.inputs import rules_text, sensor_records
+from roomsense.plans.inputs import rules_text, sensor_records, spread_stream_like
 from roomsense.plans.sql import rule_alerts_sql
 from roomsense.session import run_folder
 from roomsense.sources.tables import ALERT_RECORDS, SENSOR_MESSAGES, table_path
-from roomsense.sources.topics import READINGS_TOPIC, WINDOW_ALERTS_TOPIC, TopicFolder, read_export_stream
+from roomsense.sources.topics import READINGS_TOPIC, WINDOW_ALERTS_TOPIC, TopicFolder, read_export, read_export_stream
 from roomsense.streaming.reading_alerts import ReadingAlertJob, alerts_from_records
 from roomsense.streaming.runner import run_to_end, start_query
 from roomsense.streaming.sinks import BatchLog, show_batch
@@ -27,8 +27,14 @@ from roomsense.streaming.upserts import AlertStateUpsertJob, WindowStatsUpsertJo
 from roomsense.streaming.windowed import ALERT_COLUMNS, WindowedAlertJob
 
 
+def _export_stream(spark: SparkSession, tables_dir: str, name: str, topic: str) -> DataFrame:
+    path = table_path(tables_dir, name)
+    return spread_stream_like(read_export_stream(spark, path, topic), read_export(spark, path))
+
+
 def readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_export_stream(spark, table_path(tables_dir, SENSOR_MESSAGES), READINGS_TOPIC)
+    """The readings topic of a tables folder as a stream from its earliest record."""
+    return _export_stream(spark, tables_dir, SENSOR_MESSAGES, READINGS_TOPIC)
 
 
 def windowed_job(spark: SparkSession, tables_dir: str, name: str, **options) -> WindowedAlertJob:
@@ -120,7 +126,7 @@ def alert_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current alert per window and code, upserted from the window alert topic."""
     run = run_folder(spark, "alert-state")
     job = AlertStateUpsertJob(f"{run}/table", f"{run}/checkpoint", available_now=True)
-    stream = read_export_stream(spark, table_path(tables_dir, ALERT_RECORDS), WINDOW_ALERTS_TOPIC)
+    stream = _export_stream(spark, tables_dir, ALERT_RECORDS, WINDOW_ALERTS_TOPIC)
     run_to_end(job.start(stream))
     return job.current(spark)
 
