@@ -8,7 +8,7 @@ broadcast joined after it, so the same plan runs in all three output modes:
 
 * ``complete`` re-emits every current alert each batch. It keeps every
   window in state forever, so the watermark only marks lateness; it is the
-  default because it matches the original job, but it is unbounded.
+  default for compatibility with existing alert readers, but it is unbounded.
 * ``update`` emits alerts of windows the batch changed; the watermark drops
   readings for closed windows and evicts their state.
 * ``append`` emits each window's alerts once, after the watermark closes
@@ -23,7 +23,8 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomsense.operators import encode as enc
@@ -121,8 +122,5 @@ class WindowedAlertJob:
         rows = self.log.all(spark)
         if rows is None or self.output_mode == "append":
             return rows
-        from pyspark.sql import Window
-        from pyspark.sql import functions as F
-
         newest = Window.partitionBy("window_start", "rule_id", "metric").orderBy(F.col("batch").desc())
         return rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "batch")

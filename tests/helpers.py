@@ -36,7 +36,7 @@ def rules(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, RULE_TEXT_SCHEMA)
 
 
-# The four rules of the original rule file: dry, wet, cold and hot bands.
+# Four basic rules: too dry, too wet, too cold and too hot.
 BASIC_RULES = [
     (1, "0", "40", "-999", "-999", "101", "It's too dry"),
     (2, "60", "100", "-999", "-999", "102", "It's too wet"),
