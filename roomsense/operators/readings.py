@@ -17,7 +17,7 @@ from roomsense.functions.alerts import (
     humidity_alert,
     temperature_alert,
 )
-from roomsense.functions.times import event_time_lenient, event_time_strict
+from roomsense.functions.times import event_time_lenient, event_time_strict, utc_date
 from roomsense.operators.records import decode_readings
 
 
@@ -120,3 +120,25 @@ def lenient_event_times(records: DataFrame) -> DataFrame:
 def strict_event_times(records: DataFrame) -> DataFrame:
     texts = event_time_texts(records)
     return texts.select("timestamp_text", event_time_strict(F.col("timestamp_text")).alias("event_time"))
+
+
+def sensor_activity(records: DataFrame) -> DataFrame:
+    """Per sensor and UTC day of event time: how much it sent and how well.
+
+    ``readings`` counts timed readings; ``temperature_missing`` and
+    ``humidity_missing`` count those without a usable metric; first and last
+    event time bound the day's activity, and ``max_lateness_seconds`` is the
+    largest broker delay. A silent or failing sensor shows as a gap or a high
+    missing count. Partial aggregation keeps a chatty sensor from becoming a
+    hot spot.
+    """
+    timed = usable_readings(records).where(F.col("event_time").isNotNull())
+    lateness = (F.unix_micros(F.col("broker_time")) - F.unix_micros(F.col("event_time"))) / 1_000_000
+    return timed.groupBy("sensor_id", utc_date(F.col("event_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("temperature").isNull()).alias("temperature_missing"),
+        F.count_if(F.col("humidity").isNull()).alias("humidity_missing"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        F.max(lateness.cast("double")).alias("max_lateness_seconds"),
+    )
