@@ -17,6 +17,7 @@ from roomsense.operators.watermark import late_data_report
 from roomsense.operators.windows import window_averages
 from roomsense.plans.inputs import rules_text, sensor_records, spread_stream_like
 from roomsense.plans.sql import rule_alerts_sql
+from roomsense.plans.windows import WINDOW_AVERAGES_SQL
 from roomsense.session import run_folder
 from roomsense.sources.tables import ALERT_RECORDS, SENSOR_MESSAGES, table_path
 from roomsense.sources.topics import READINGS_TOPIC, WINDOW_ALERTS_TOPIC, TopicFolder, read_export, read_export_stream
@@ -151,3 +152,6 @@ def console_sink(spark: SparkSession, tables_dir: str, max_rows: int = 20) -> Da
     stats = window_averages(readings.withWatermark("event_time", "10 seconds"))
     run_to_end(start_query(stats, show, f"{run}/checkpoint", output_mode="complete", available_now=True))
     return log.latest(spark).orderBy(F.col("window_start"))
+
+
+CONSOLE_SINK_SQL = WINDOW_AVERAGES_SQL
