@@ -8,9 +8,11 @@ timestampType``. Two transports carry it:
   credential settings come from the caller and are never printed or logged.
   It needs the ``spark-sql-kafka-0-10`` package on the classpath.
 * :class:`TopicFolder` stores topics as Parquet under
-  ``<root>/topic=<name>/batch=<id>/``. A batch write replaces only its own
-  ``(topic, batch)`` folders, so retrying a failed batch never leaves a
-  second copy. Folders are read by batch jobs and by file streams alike.
+  ``<root>/topic=<name>/batch=<id>/attempt=<id>/``. Each batch write is a
+  new attempt and batch readers take the newest attempt of every
+  ``(topic, batch)``, so retrying a failed batch never yields a second copy
+  and nothing is overwritten. File streams over a folder see every attempt,
+  which makes them at least once, as Kafka is.
 
 Exported topic tables (one Parquet file or folder holding rows of several
 topics) are read with :func:`read_export` and :func:`read_export_stream`.
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomsense.schemas import ENVELOPE_SCHEMA
+from roomsense.sources.attempts import child_folders, latest_attempt, new_attempt
 
 # Topic names used by the alerting jobs.
 READINGS_TOPIC = "bldg.sensor-readings"
@@ -46,6 +49,7 @@ FOLDER_SCHEMA = T.StructType(
         T.StructField("headers", HEADERS_TYPE),
         T.StructField("topic", T.StringType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -97,12 +101,28 @@ def read_export_stream(
 
 @dataclass(frozen=True)
 class TopicFolder:
-    """Topics stored as Parquet folders, one subfolder per topic and batch."""
+    """Topics stored as Parquet folders, one subfolder per topic, batch and attempt."""
 
     root: str
 
+    def _latest_paths(self, spark: SparkSession, topics: str | Iterable[str] | None) -> list[str]:
+        wanted = None if topics is None else ({topics} if isinstance(topics, str) else set(topics))
+        paths = []
+        for topic, topic_path in child_folders(spark, self.root, "topic").items():
+            if wanted is not None and topic not in wanted:
+                continue
+            for batch_path in child_folders(spark, topic_path, "batch").values():
+                latest = latest_attempt(spark, batch_path, committed_only=False)
+                if latest is not None:
+                    paths.append(latest)
+        return sorted(paths)
+
     def read(self, spark: SparkSession, topics: str | Iterable[str] | None = None) -> DataFrame:
-        df = spark.read.schema(FOLDER_SCHEMA).parquet(self.root)
+        """Every record of the topics, each batch once (its newest attempt)."""
+        paths = self._latest_paths(spark, topics)
+        if not paths:
+            return spark.createDataFrame([], FOLDER_SCHEMA)
+        df = spark.read.schema(FOLDER_SCHEMA).option("basePath", self.root).parquet(*paths)
         return _topic_filter(df, topics)
 
     def read_stream(
@@ -116,6 +136,13 @@ class TopicFolder:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return _topic_filter(reader.parquet(self.root), topics)
 
+    def _append(self, out: DataFrame, batch_id: int, max_records_per_file: int | None) -> None:
+        out = out.withColumn("batch", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(new_attempt()))
+        writer = out.write.mode("append").partitionBy("topic", "batch", "attempt")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+        writer.parquet(self.root)
+
     def write_batch(
         self,
         records: DataFrame,
@@ -129,15 +156,7 @@ class TopicFolder:
         names, so one pass feeds several topics. Partition, offset and record
         time are assigned here, as a broker would.
         """
-        out = stamp_records(records, topic).withColumn("batch", F.lit(int(batch_id)).cast("long"))
-        writer = (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("topic", "batch")
-        )
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-        writer.parquet(self.root)
+        self._append(stamp_records(records, topic), batch_id, max_records_per_file)
 
     def mirror_batch(self, records: DataFrame, batch_id: int, max_records_per_file: int | None = None) -> None:
         """Copy records in the broker layout as they are, positions and times kept.
@@ -149,16 +168,8 @@ class TopicFolder:
             *[c for c in RECORD_COLUMNS if c != "topic"],
             F.lit(None).cast(HEADERS_TYPE).alias("headers"),
             "topic",
-            F.lit(int(batch_id)).cast("long").alias("batch"),
-        )
-        writer = (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("topic", "batch")
         )
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-        writer.parquet(self.root)
+        self._append(out, batch_id, max_records_per_file)
 
 
 def stamp_records(records: DataFrame, topic: str | None = None) -> DataFrame:

@@ -189,3 +189,15 @@ def test_route_writes_each_row_to_its_topic(spark, tmp_path):
     folder.write_batch(rows, 0)
     assert sorted(n for n in os.listdir(folder.root) if not n.startswith(("_", "."))) == ["topic=t1", "topic=t2"]
     assert folder.read(spark, "t1").count() == 2 and folder.read(spark, "t2").count() == 1
+
+
+def test_batch_log_retry_supersedes_without_deleting(spark, tmp_path):
+    from roomsense.streaming.sinks import BatchLog
+
+    log = BatchLog(_fresh(tmp_path, "log"))
+    log.write(spark.createDataFrame([(1,)], "n int"), 0)
+    log.write(spark.createDataFrame([(2,)], "n int"), 0)
+    log.write(spark.createDataFrame([(3,)], "n int"), 1)
+    assert sorted((r.batch, r.n) for r in log.all(spark).collect()) == [(0, 2), (1, 3)]
+    assert [r.n for r in log.latest(spark).collect()] == [3]
+    assert len(os.listdir(os.path.join(log.root, "batch=0"))) == 2
