@@ -70,12 +70,21 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--trigger-seconds", type=float, help="start batches at this interval")
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     p.add_argument("--console-rows", type=int, default=0, help="print each batch, untruncated")
+    p.add_argument("--rocksdb", action="store_true", help="keep window state in RocksDB (large or long-lived state)")
+    p.add_argument("--state-partitions", type=int, help="shuffle partitions of the window state; fixed at the first start")
     return p
 
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"roomsense-{args.job}").getOrCreate()
+    if args.rocksdb:
+        spark.conf.set(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+    if args.state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
     if args.kafka:
         kafka = KafkaTopics(KafkaConnection(args.kafka, _settings(args.kafka_setting, args.kafka_settings_file)))
         source = kafka.read_stream(spark, args.source_topic, max_per_batch=args.max_per_batch)

@@ -123,12 +123,14 @@ def test_nan_bound_is_readable_but_matches_nothing(spark):
 
 
 def test_utf8_text(spark):
+    # The first value is deliberately invalid UTF-8, made up for the test.
     df = spark.createDataFrame(
         [(bytearray(b"\xff\x61"),), (bytearray(b""),), (None,), (bytearray("Kotłownia".encode()),)], "v binary"
     )
     assert [r[0] for r in df.select(utf8_text(F.col("v"))).collect()] == [None, "", None, "Kotłownia"]
 
 
+# Payloads made up for the test, broken ones included on purpose.
 PAYLOAD_CASES = [
     # text, (sensor_id, timestamp, temperature, humidity), object, corrupt
     ('{"sensor_id": 3, "timestamp": "2024-01-01 12:00:05", "temperature": 42, "humidity": 50}',
