@@ -70,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--trigger-seconds", type=float, help="start batches at this interval")
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     p.add_argument("--console-rows", type=int, default=0, help="print each batch, untruncated")
+    p.add_argument(
+        "--deterministic-keys",
+        action="store_true",
+        help="key window alerts by window, rule and metric so readers can drop re-sent copies",
+    )
     p.add_argument("--rocksdb", action="store_true", help="keep window state in RocksDB (large or long-lived state)")
     p.add_argument("--state-partitions", type=int, help="shuffle partitions of the window state; fixed at the first start")
     return p
@@ -110,6 +115,7 @@ def main(argv: list[str] | None = None) -> None:
             strict_time=args.strict_time,
             alert_topic=args.alert_topic,
             console_rows=args.console_rows,
+            deterministic_keys=args.deterministic_keys,
             trigger_seconds=args.trigger_seconds,
             available_now=args.available_now,
         )

@@ -9,7 +9,6 @@ constants state the same results in DuckDB SQL for tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomsense.operators import rules as rl
 from roomsense.operators import windows as win

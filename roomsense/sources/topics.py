@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ FOLDER_SCHEMA = T.StructType(
 RECORD_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
 
+class TopicSink(Protocol):
+    """Anything a micro-batch of ``key``/``value`` records can be written to."""
+
+    def write_batch(self, records: DataFrame, batch_id: int, topic: str | None = None) -> None: ...
+
+
 def _topic_filter(df: DataFrame, topics: str | Iterable[str] | None) -> DataFrame:
     if topics is None:
         return df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roomsense.operators.encode import reading_records
 from roomsense.session import session_time_zone
+from roomsense.sources.topics import TopicSink
 from roomsense.streaming.runner import start_query
 from roomsense.streaming.sinks import BatchLog
 
@@ -23,7 +24,7 @@ from roomsense.streaming.sinks import BatchLog
 class PublishReadingsJob:
     """Encode a readings stream and write it to one topic."""
 
-    topics: object
+    topics: TopicSink
     topic: str
     output_root: str
     checkpoint: str

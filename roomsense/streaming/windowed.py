@@ -31,9 +31,9 @@ from roomsense.operators import encode as enc
 from roomsense.operators.readings import usable_readings
 from roomsense.operators.rules import rule_alerts
 from roomsense.operators.windows import DURATION_SECONDS, SLIDE_SECONDS, window_averages
+from roomsense.sources.topics import WINDOW_ALERTS_TOPIC, TopicSink
 from roomsense.streaming.runner import start_query
 from roomsense.streaming.sinks import BatchLog, show_batch
-from roomsense.sources.topics import WINDOW_ALERTS_TOPIC
 
 ALERT_COLUMNS = ("window_start", "window_end", "rule_id", "metric", "t_avg", "h_avg", "code", "message")
 RECORD_COLUMNS = (*ALERT_COLUMNS, "record_key", "record_value", "emitted_at")
@@ -60,7 +60,7 @@ class WindowedAlertJob:
     """Configuration of one windowed alert stream."""
 
     rules_text: DataFrame
-    alert_topics: object
+    alert_topics: TopicSink
     output_root: str
     checkpoint: str
     output_mode: str = "complete"
