@@ -88,9 +88,11 @@ class WindowStatsUpsertJob:
             trigger_seconds=self.trigger_seconds,
         )
 
-    def averages(self, spark: SparkSession) -> DataFrame | None:
+    def averages(self, spark: SparkSession) -> DataFrame:
         current = self.table.read(spark)
-        return None if current is None else averages_from_partials(current)
+        if current is None:
+            return spark.createDataFrame([], "window_start timestamp, window_end timestamp, t_avg double, h_avg double")
+        return averages_from_partials(current)
 
 
 def alert_combine() -> list:
@@ -126,6 +128,12 @@ class AlertStateUpsertJob:
             trigger_seconds=self.trigger_seconds,
         )
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
+    def current(self, spark: SparkSession) -> DataFrame:
         current = self.table.read(spark)
-        return None if current is None else current_alert_table(current)
+        if current is None:
+            return spark.createDataFrame(
+                [],
+                "window_start timestamp, code string, window_end timestamp, t_avg double, h_avg double, "
+                "message string, emitted_at timestamp, emissions bigint",
+            )
+        return current_alert_table(current)

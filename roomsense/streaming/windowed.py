@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roomsense.operators import encode as enc
@@ -75,11 +76,19 @@ class WindowedAlertJob:
     trigger_seconds: float | None = None
     available_now: bool = False
     query_name: str | None = None
+    _schema: T.StructType | None = None
 
     @property
     def log(self) -> BatchLog:
         return BatchLog(self.output_root)
 
+    def _empty(self, spark: SparkSession, with_batch: bool = False) -> DataFrame:
+        """No batch ran (an empty topic): no alerts, in the output layout."""
+        schema = self._schema
+        if with_batch:
+            schema = T.StructType([*schema.fields, T.StructField("batch", T.IntegerType())])
+        return spark.createDataFrame([], schema)
+
     def _write_batch(self, alerts: DataFrame, batch_id: int) -> None:
         records = enc.window_alert_records(alerts, self.clock, self.deterministic_keys)
         written = self.log.write(records.select(*RECORD_COLUMNS), batch_id)
@@ -100,6 +109,7 @@ class WindowedAlertJob:
             self.delay_seconds,
             self.strict_time,
         )
+        self._schema = enc.window_alert_records(alerts, self.clock, self.deterministic_keys).select(*RECORD_COLUMNS).schema
         return start_query(
             alerts,
             self._write_batch,
@@ -118,9 +128,12 @@ class WindowedAlertJob:
         every emitted row.
         """
         if self.output_mode == "complete":
-            return self.log.latest(spark)
+            latest = self.log.latest(spark)
+            return latest if latest is not None else self._empty(spark)
         rows = self.log.all(spark)
-        if rows is None or self.output_mode == "append":
+        if rows is None:
+            return self._empty(spark, with_batch=True)
+        if self.output_mode == "append":
             return rows
         newest = Window.partitionBy("window_start", "rule_id", "metric").orderBy(F.col("batch").desc())
         return rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "batch")
