@@ -10,7 +10,8 @@ Readings carry their event time as text. Two readers exist:
 
 Everything else, including out-of-range fields such as month 13, gives null
 and never an error. The text is first checked against a pattern, then given an
-explicit zone and cast with ``try_cast``, so the result is the same whatever
+explicit zone and cast with ``try_cast``, and output text and dates are built
+from epoch arithmetic, so results are the same whatever
 ``spark.sql.session.timeZone`` is.
 """
 
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 LENIENT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
 # The only form the strict reader accepts.
 STRICT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-# Wire form of event times.
-WIRE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # ISO instants written into alert JSON, always in UTC.
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
@@ -55,16 +54,24 @@ def event_time(text: Column, strict: bool = False) -> Column:
     return event_time_strict(text) if strict else event_time_lenient(text)
 
 
-def utc_wall_clock(ts: Column, session_time_zone: str) -> Column:
-    """Shift an instant so that rendering it in the session zone shows UTC."""
-    if session_time_zone.upper() in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
-        return ts
-    return F.to_utc_timestamp(ts, session_time_zone)
-
-
-def wire_text(ts: Column, session_time_zone: str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` in UTC; fractions are truncated, never rounded."""
-    return F.date_format(utc_wall_clock(ts, session_time_zone), WIRE_FORMAT)
+def wire_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC; fractions are truncated, never rounded.
+
+    Built from whole days and seconds since the epoch, so no time zone is
+    involved: rendering through the session zone would shift instants that
+    fall in that zone's daylight-saving gaps or overlaps.
+    """
+    micros = F.unix_micros(ts)
+    days = F.floor(micros / (SECONDS_PER_DAY * 1_000_000))
+    seconds = F.floor(micros / 1_000_000) - days * SECONDS_PER_DAY
+    clock = F.format_string(
+        "%02d:%02d:%02d",
+        F.floor(seconds / 3600).cast("int"),
+        F.floor((seconds % 3600) / 60).cast("int"),
+        (seconds % 60).cast("int"),
+    )
+    date = F.date_from_unix_date(days.cast("int")).cast("string")
+    return F.when(ts.isNotNull(), F.concat(date, F.lit(" "), clock))
 
 
 def utc_date(ts: Column) -> Column:

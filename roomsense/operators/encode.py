@@ -70,7 +70,7 @@ def window_alert_records(
     return with_alert_json(keyed)
 
 
-def reading_records(readings: DataFrame, session_time_zone: str) -> DataFrame:
+def reading_records(readings: DataFrame) -> DataFrame:
     """Readings as outgoing records: random UUID key, UTF-8 JSON value.
 
     The value holds ``sensor_id, timestamp, temperature, humidity`` in that
@@ -79,7 +79,7 @@ def reading_records(readings: DataFrame, session_time_zone: str) -> DataFrame:
     """
     payload = F.struct(
         F.col("sensor_id").alias("sensor_id"),
-        wire_text(F.col("event_time"), session_time_zone).alias("timestamp"),
+        wire_text(F.col("event_time")).alias("timestamp"),
         F.col("temperature").alias("temperature"),
         F.col("humidity").alias("humidity"),
     )

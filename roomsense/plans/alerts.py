@@ -17,7 +17,7 @@ from roomsense.operators import encode as enc
 from roomsense.plans.inputs import alert_records, live_readings, sensor_records
 from roomsense.plans.sql import rule_alerts_sql
 from roomsense.plans.windows import window_rule_alerts_batch
-from roomsense.session import run_folder, session_time_zone, work_root
+from roomsense.session import run_folder, work_root
 from roomsense.sources.topics import (
     ALERT_TOPICS,
     HUMIDITY_ALERTS_TOPIC,
@@ -267,7 +267,7 @@ def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     to the topic are the same keys returned.
     """
     work_root(spark)
-    encoded = enc.reading_records(live_readings(spark, tables_dir), session_time_zone(spark)).checkpoint(eager=True)
+    encoded = enc.reading_records(live_readings(spark, tables_dir)).checkpoint(eager=True)
     topics = TopicFolder(run_folder(spark, "published-readings"))
     topics.write_batch(
         encoded.select(F.col("record_key").alias("key"), F.col("record_value").alias("value")),

@@ -8,10 +8,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC") or "UTC"
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, state and job output tables.
 

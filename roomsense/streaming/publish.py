@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsense.operators.encode import reading_records
-from roomsense.session import session_time_zone
 from roomsense.sources.topics import TopicSink
 from roomsense.streaming.runner import start_query
 from roomsense.streaming.sinks import BatchLog
@@ -36,7 +35,7 @@ class PublishReadingsJob:
         return BatchLog(self.output_root)
 
     def _write_batch(self, readings: DataFrame, batch_id: int) -> None:
-        encoded = reading_records(readings, session_time_zone(readings.sparkSession))
+        encoded = reading_records(readings)
         written = self.log.write(encoded, batch_id)
         self.topics.write_batch(
             written.select(F.col("record_key").alias("key"), F.col("record_value").alias("value")),

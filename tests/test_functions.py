@@ -71,7 +71,7 @@ def test_event_time_ignores_session_zone(spark):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         got = [r[0] for r in df.select(F.unix_micros(event_time_lenient(F.col("v")))).collect()]
-        wire = df.select(wire_text(event_time_lenient(F.col("v")), "America/New_York")).collect()
+        wire = df.select(wire_text(event_time_lenient(F.col("v")))).collect()
         days = df.select(utc_date(event_time_lenient(F.col("v")))).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
@@ -82,7 +82,19 @@ def test_event_time_ignores_session_zone(spark):
 
 def test_wire_text_truncates_fractions(spark):
     df = _one_column(spark, ["2024-01-01 23:59:59.999999"])
-    assert df.select(wire_text(event_time_lenient(F.col("v")), "UTC")).first()[0] == "2024-01-01 23:59:59"
+    assert df.select(wire_text(event_time_lenient(F.col("v")))).first()[0] == "2024-01-01 23:59:59"
+
+
+def test_wire_text_in_daylight_saving_gaps(spark):
+    texts = ["2025-03-09 02:30:00", "2025-11-02 01:30:00.5", "1969-12-31 23:59:59.5", "2024-02-29 00:00:00"]
+    df = _one_column(spark, texts)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(wire_text(event_time_lenient(F.col("v")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == ["2025-03-09 02:30:00", "2025-11-02 01:30:00", "1969-12-31 23:59:59", "2024-02-29 00:00:00"]
 
 
 BOUND_CASES = [
