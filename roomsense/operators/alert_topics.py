@@ -160,3 +160,20 @@ def read_alerts(records: DataFrame) -> DataFrame:
         utf8_text(F.col("value")).alias("value_text"),
     )
     return decoded.withColumn("decodable", is_json_object(F.col("value_text")))
+
+
+def alert_latency(window_alerts: DataFrame) -> DataFrame:
+    """Per window and code: how long after the window closed its alert first went out.
+
+    ``first_emitted`` is the earliest emission stamp of any record of the
+    pair; ``latency_seconds`` is that stamp minus the window end (negative
+    when an alert for a still-open window was sent, as complete output does).
+    """
+    timed = window_alerts.where(F.col("window_start").isNotNull() & F.col("emitted_at").isNotNull())
+    first = timed.groupBy("window_start", "code").agg(
+        F.min("window_end").alias("window_end"),
+        F.min("emitted_at").alias("first_emitted"),
+        F.count(F.lit(1)).alias("emissions"),
+    )
+    latency = (F.unix_micros(F.col("first_emitted")) - F.unix_micros(F.col("window_end"))) / 1_000_000
+    return first.withColumn("latency_seconds", latency.cast("double"))

@@ -64,3 +64,30 @@ def window_averages(
         F.col("w.end").alias("window_end"),
         *[a for a in ("readings", "t_avg", "h_avg") if a in grouped.columns],
     )
+
+
+def sensor_share(
+    readings: DataFrame, duration_seconds: int = DURATION_SECONDS, slide_seconds: int = SLIDE_SECONDS
+) -> DataFrame:
+    """Per window: readings, sensors, and the share of the busiest sensor.
+
+    A pooled average is dominated by a chatty sensor when its share is high.
+    Counting per (window, sensor) first and then per window keeps both steps
+    partial aggregates, so a sensor sending a third of all readings is
+    combined before each shuffle.
+    """
+    per_sensor = readings.groupBy(
+        window_of(F.col("event_time"), duration_seconds, slide_seconds).alias("w"), "sensor_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    per_window = per_sensor.groupBy("w").agg(
+        F.sum("n").alias("readings"),
+        F.count(F.lit(1)).alias("sensors"),
+        F.max("n").alias("busiest"),
+    )
+    return per_window.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "readings",
+        "sensors",
+        (F.col("busiest") / F.col("readings")).alias("busiest_share"),
+    )

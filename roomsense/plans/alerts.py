@@ -173,6 +173,18 @@ QUALIFY row_number() OVER (PARTITION BY window_start, code
 """
 
 
+def alert_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window and code, seconds from the window's end to its first emitted alert."""
+    return at.alert_latency(_window_alerts(spark, tables_dir))
+
+
+ALERT_LATENCY_SQL = WINDOW_ALERTS_CTE + """
+SELECT window_start, code, min(window_end) AS window_end, min(emitted_at) AS first_emitted, count(*) AS emissions,
+       (epoch_us(min(emitted_at)) - epoch_us(min(window_end))) / 1e6 AS latency_seconds
+FROM window_alerts WHERE window_start IS NOT NULL AND emitted_at IS NOT NULL GROUP BY ALL
+"""
+
+
 def read_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three alert topics from their earliest record, as text."""
     return at.read_alerts(alert_records(spark, tables_dir, ALERT_TOPICS))

@@ -66,6 +66,19 @@ SELECT window_start, window_end, readings, t_avg, h_avg FROM stats
 """
 
 
+def sensor_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per one-minute window, the share of readings sent by the busiest sensor."""
+    return win.sensor_share(live_readings(spark, tables_dir))
+
+
+SENSOR_SHARE_SQL = READINGS_CTE + stats_cte() + """,
+per_sensor AS (SELECT w_us, sensor_id, count(*) AS n FROM window_pairs GROUP BY ALL)
+SELECT make_timestamp(w_us) AS window_start, make_timestamp(w_us + 60000000) AS window_end,
+       sum(n) AS readings, count(*) AS sensors, max(n) / sum(n) AS busiest_share
+FROM per_sensor GROUP BY w_us
+"""
+
+
 def window_rule_alerts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which one-minute windows were too hot, cold, dry or wet, over the whole table."""
     return rl.rule_alerts(_stats(spark, tables_dir), rules_text(spark, tables_dir))
