@@ -82,7 +82,7 @@ def windowed_alerts_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update mode: each batch's alerts for the windows it changed, with the batch id."""
     job = windowed_job(spark, tables_dir, "windowed-alerts-update", output_mode="update")
     run_to_end(job.start(readings_stream(spark, tables_dir)))
-    return job.log.all(spark)
+    return job.emitted(spark)
 
 
 def reading_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +151,10 @@ def console_sink(spark: SparkSession, tables_dir: str, max_rows: int = 20) -> Da
     readings = usable_readings(readings_stream(spark, tables_dir))
     stats = window_averages(readings.withWatermark("event_time", "10 seconds"))
     run_to_end(start_query(stats, show, f"{run}/checkpoint", output_mode="complete", available_now=True))
-    return log.latest(spark).orderBy(F.col("window_start"))
+    last = log.latest(spark)
+    if last is None:
+        return spark.createDataFrame([], stats.schema)
+    return last.orderBy(F.col("window_start"))
 
 
 CONSOLE_SINK_SQL = WINDOW_AVERAGES_SQL

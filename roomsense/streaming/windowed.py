@@ -120,7 +120,12 @@ class WindowedAlertJob:
             query_name=self.query_name,
         )
 
-    def final_alerts(self, spark: SparkSession) -> DataFrame | None:
+    def emitted(self, spark: SparkSession) -> DataFrame:
+        """Every row any batch emitted, with the ``batch`` id."""
+        rows = self.log.all(spark)
+        return rows if rows is not None else self._empty(spark, with_batch=True)
+
+    def final_alerts(self, spark: SparkSession) -> DataFrame:
         """The alert set after the last batch.
 
         Complete mode: the newest batch. Update mode: per window, rule and
