@@ -129,17 +129,21 @@ def record_quality_report(records: DataFrame) -> DataFrame:
     )
 
 
-def readings_dedup(records: DataFrame) -> DataFrame:
-    """One row per delivery, collapsing producer retries and export repeats.
+DELIVERY_KEYS = ("topic", "_k", "_v", "_p", "_o")
+
+
+def delivery_parts(records: DataFrame) -> DataFrame:
+    """Per delivery: the earliest copy seen and the number of copies.
 
     Records with a key are the same delivery when topic, key and value bytes
     are equal; records without a key only when topic, partition and offset
-    are equal. The kept copy is the earliest by broker time, then partition,
-    then offset. ``min`` over a struct is a partial aggregate, so a delivery
-    repeated very many times is combined map-side before the shuffle.
+    are equal. The earliest copy is the least (broker time, partition,
+    offset). ``min`` over a struct is a partial aggregate, so a delivery
+    repeated very many times is combined map-side before the shuffle, and
+    parts of any split of the input merge into the same result.
     """
     keyed = F.col("key").isNotNull()
-    grouped = records.groupBy(
+    return records.groupBy(
         "topic",
         F.col("key").alias("_k"),
         F.when(keyed, F.col("value")).alias("_v"),
@@ -156,12 +160,26 @@ def readings_dedup(records: DataFrame) -> DataFrame:
         ).alias("first"),
         F.count(F.lit(1)).alias("copies"),
     )
-    return grouped.select(
+
+
+def merge_delivery_parts(parts: DataFrame) -> DataFrame:
+    """Combine delivery parts computed over separate slices of the records."""
+    return parts.groupBy(*DELIVERY_KEYS).agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
+
+
+def deliveries(parts: DataFrame) -> DataFrame:
+    """One row per delivery: the kept copy's position, bytes and the copy count."""
+    return parts.select(
         "topic",
         F.col("first.partition").alias("partition"),
         F.col("first.offset").alias("offset"),
         F.col("first.timestamp").alias("broker_time"),
         F.col("_k").alias("key"),
         F.coalesce(F.col("_v"), F.col("first.value")).alias("value"),
-        "copies",
+        F.col("copies").cast("long").alias("copies"),
     )
+
+
+def readings_dedup(records: DataFrame) -> DataFrame:
+    """One row per delivery, collapsing producer retries and export repeats."""
+    return deliveries(delivery_parts(records))

@@ -201,3 +201,17 @@ def test_batch_log_retry_supersedes_without_deleting(spark, tmp_path):
     assert sorted((r.batch, r.n) for r in log.all(spark).collect()) == [(0, 2), (1, 3)]
     assert [r.n for r in log.latest(spark).collect()] == [3]
     assert len(os.listdir(os.path.join(log.root, "batch=0"))) == 2
+
+
+def test_stream_dedup_equals_batch(spark, tmp_path, data_root):
+    from roomsense.operators.records import readings_dedup
+    from roomsense.plans.inputs import sensor_records
+    from roomsense.streaming.dedup import DedupJob
+
+    rows = sensor_records(spark, os.path.join(data_root, "sf0.001"), topic=None)
+    source = TopicFolder(_fresh(tmp_path, "source"))
+    source.mirror_batch(rows.repartition(5), 0)
+    job = DedupJob(_fresh(tmp_path, "parts"), _fresh(tmp_path, "checkpoint"), available_now=True)
+    run_to_end(job.start(source.read_stream(spark, max_files_per_trigger=1)))
+    assert len(job.log.batch_ids(spark)) > 1
+    assert multiset(job.deliveries(spark).collect()) == multiset(readings_dedup(rows).collect())
