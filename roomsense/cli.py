@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="key window alerts by window, rule and metric so readers can drop re-sent copies",
     )
+    p.add_argument("--retain-batches", type=int, help="keep the batch log of only the last N batches")
     p.add_argument("--rocksdb", action="store_true", help="keep window state in RocksDB (large or long-lived state)")
     p.add_argument("--state-partitions", type=int, help="shuffle partitions of the window state; fixed at the first start")
     return p
@@ -116,6 +117,7 @@ def main(argv: list[str] | None = None) -> None:
             alert_topic=args.alert_topic,
             console_rows=args.console_rows,
             deterministic_keys=args.deterministic_keys,
+            retain_batches=args.retain_batches,
             trigger_seconds=args.trigger_seconds,
             available_now=args.available_now,
         )

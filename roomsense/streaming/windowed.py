@@ -21,7 +21,7 @@ stamps are fixed), then copied from it to the alert topic.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from roomsense.operators import encode as enc
 from roomsense.operators.readings import usable_readings
 from roomsense.operators.rules import rule_alerts
 from roomsense.operators.windows import DURATION_SECONDS, SLIDE_SECONDS, window_averages
+from roomsense.sources.attempts import remove_folder
 from roomsense.sources.topics import WINDOW_ALERTS_TOPIC, TopicSink
 from roomsense.streaming.runner import start_query
 from roomsense.streaming.sinks import BatchLog, show_batch
@@ -76,7 +77,9 @@ class WindowedAlertJob:
     trigger_seconds: float | None = None
     available_now: bool = False
     query_name: str | None = None
+    retain_batches: int | None = None
     _schema: T.StructType | None = None
+    _written: list = field(default_factory=list)
 
     @property
     def log(self) -> BatchLog:
@@ -91,7 +94,8 @@ class WindowedAlertJob:
 
     def _write_batch(self, alerts: DataFrame, batch_id: int) -> None:
         records = enc.window_alert_records(alerts, self.clock, self.deterministic_keys)
-        written = self.log.write(records.select(*RECORD_COLUMNS), batch_id)
+        path = self.log.write_path(records.select(*RECORD_COLUMNS), batch_id)
+        written = alerts.sparkSession.read.parquet(path)
         if self.console_rows:
             show_batch(written, batch_id, self.console_rows)
         self.alert_topics.write_batch(
@@ -99,6 +103,21 @@ class WindowedAlertJob:
             batch_id,
             topic=self.alert_topic,
         )
+        self._forget_old_batches(alerts.sparkSession, batch_id, path)
+
+    def _forget_old_batches(self, spark: SparkSession, batch_id: int, path: str) -> None:
+        """Keep the log of the last ``retain_batches`` batches this run wrote.
+
+        In complete mode every batch repeats all current alerts, so older
+        batches add nothing; without a limit the log grows with batches times
+        alerts. Only attempts written by this run are removed.
+        """
+        self._written.append((int(batch_id), path))
+        if not self.retain_batches:
+            return
+        for old_batch, old_path in [w for w in self._written if w[0] <= batch_id - self.retain_batches]:
+            remove_folder(spark, old_path)
+            self._written.remove((old_batch, old_path))
 
     def start(self, records: DataFrame) -> StreamingQuery:
         alerts = windowed_alert_rows(

@@ -215,3 +215,20 @@ def test_stream_dedup_equals_batch(spark, tmp_path, data_root):
     run_to_end(job.start(source.read_stream(spark, max_files_per_trigger=1)))
     assert len(job.log.batch_ids(spark)) > 1
     assert multiset(job.deliveries(spark).collect()) == multiset(readings_dedup(rows).collect())
+
+
+def test_complete_mode_log_keeps_recent_batches(spark, tmp_path):
+    source = TopicFolder(_fresh(tmp_path, "source"))
+    _stage(spark, source, GOLDEN_BATCHES)
+    job = WindowedAlertJob(
+        rules_text=rules(spark, BASIC_RULES),
+        alert_topics=TopicFolder(_fresh(tmp_path, "topics")),
+        output_root=_fresh(tmp_path, "batches"),
+        checkpoint=_fresh(tmp_path, "checkpoint"),
+        available_now=True,
+        retain_batches=2,
+    )
+    run_to_end(job.start(source.read_stream(spark, READINGS_TOPIC, max_files_per_trigger=1)))
+    assert job.log.batch_ids(spark) == [3, 4]
+    final = {(r.window_start.strftime("%H:%M:%S"), r.code) for r in job.final_alerts(spark).collect()}
+    assert final == B
