@@ -109,6 +109,13 @@ def metric_values(stats: DataFrame) -> DataFrame:
     return stats.select("*", F.inline(pairs)).where(F.col("value").isNotNull())
 
 
+def at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1``."""
+    if limit < 0:
+        return False
+    return df.limit(limit + 1).count() <= limit
+
+
 def _bucket(value: Column, low: Column, width: Column) -> Column:
     return F.floor((value - low) / width).cast("long")
 
@@ -156,7 +163,7 @@ def match_bands(
     and the band columns. A null average matches nothing.
     """
     values = metric_values(stats)
-    if bands.count() <= max_broadcast_bands:
+    if at_most(bands, max_broadcast_bands):
         return values.join(
             F.broadcast(bands),
             (values["metric"] == bands["metric"]) & strictly_inside(values["value"], bands["lo"], bands["hi"]),
@@ -211,7 +218,6 @@ def stats_cross_rules(stats: DataFrame, rules_text: DataFrame, max_rules: int =
     limit is refused rather than multiplied out.
     """
     rules = typed_bounds(rules_text)
-    n = rules.count()
-    if n > max_rules:
-        raise ValueError(f"rule table has {n} rows; pairing every window with more than {max_rules} is refused")
+    if not at_most(rules, max_rules):
+        raise ValueError(f"rule table has more than {max_rules} rows; pairing every window with them is refused")
     return stats.select("window_start", "t_avg", "h_avg").crossJoin(F.broadcast(rules))
