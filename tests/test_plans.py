@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from helpers import BASIC_RULES, reading_json, records, rules
 from roomsense.operators.rules import match_bands, rule_bands
 from roomsense.plans import readings, windows
@@ -86,3 +88,28 @@ def test_kafka_options_come_from_the_caller():
     }
     assert topics.sink_options("alerts")["topic"] == "alerts"
     assert "password" not in repr(topics)
+
+
+def _batch_queries():
+    import inspect
+
+    from roomsense.plans import alerts
+
+    skip = {"route_alerts", "topic_sink", "publish_readings", "rules_csv_scan"}
+    found = []
+    for module in (readings, windows, alerts):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_") or name in skip:
+                continue
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:
+                found.append((name, fn))
+    return found
+
+
+@pytest.mark.parametrize("name,fn", _batch_queries(), ids=[q[0] for q in _batch_queries()])
+def test_every_batch_plan_parses_once_in_the_jvm(spark, data_root, name, fn):
+    plan = _plan(fn(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("from_json(") <= 1
+    assert not any("Filter" in line and "json_object_keys" in line for line in plan.splitlines())
+    assert not any(node in plan for node in PYTHON_NODES)
+    assert "CartesianProduct" not in plan
