@@ -105,7 +105,8 @@ def test_run_until_stopped_stops(spark, tmp_path):
         checkpoint=str(tmp_path / "checkpoint"),
         trigger_seconds=1,
     )
-    run_until_stopped(query, timeout_seconds=30)
+    query.processAllAvailable()
+    run_until_stopped(query, timeout_seconds=1)
     assert not query.isActive and seen[0] == 0
 
 
