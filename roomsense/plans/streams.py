@@ -22,7 +22,7 @@ from roomsense.session import run_folder
 from roomsense.sources.tables import ALERT_RECORDS, SENSOR_MESSAGES, table_path
 from roomsense.sources.topics import READINGS_TOPIC, WINDOW_ALERTS_TOPIC, TopicFolder, read_export, read_export_stream
 from roomsense.streaming.reading_alerts import ReadingAlertJob, alerts_from_records
-from roomsense.streaming.runner import run_to_end, start_query
+from roomsense.streaming.runner import bounded_partitions, run_to_end, start_query
 from roomsense.streaming.sinks import BatchLog, show_batch
 from roomsense.streaming.upserts import AlertStateUpsertJob, WindowStatsUpsertJob
 from roomsense.streaming.windowed import ALERT_COLUMNS, WindowedAlertJob
@@ -46,6 +46,7 @@ def windowed_job(spark: SparkSession, tables_dir: str, name: str, **options) ->
         output_root=f"{run}/batches",
         checkpoint=f"{run}/checkpoint",
         available_now=True,
+        state_partitions=bounded_partitions(spark),
         **options,
     )
 
@@ -89,7 +90,13 @@ def reading_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-reading alerts routed to the temperature and humidity topics, read back."""
     run = run_folder(spark, "reading-alerts")
     topics = TopicFolder(f"{run}/topics")
-    job = ReadingAlertJob(topics, quarantine_root=f"{run}/quarantine", checkpoint=f"{run}/checkpoint", available_now=True)
+    job = ReadingAlertJob(
+        topics,
+        quarantine_root=f"{run}/quarantine",
+        checkpoint=f"{run}/checkpoint",
+        available_now=True,
+        state_partitions=bounded_partitions(spark),
+    )
     run_to_end(job.start(readings_stream(spark, tables_dir)))
     return alerts_from_records(topics.read(spark))
 
@@ -118,7 +125,9 @@ FROM vals WHERE h < 20 OR h > 80
 def window_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window averages kept current in a table keyed by window start."""
     run = run_folder(spark, "window-stats")
-    job = WindowStatsUpsertJob(f"{run}/table", f"{run}/checkpoint", available_now=True)
+    job = WindowStatsUpsertJob(
+        f"{run}/table", f"{run}/checkpoint", available_now=True, state_partitions=bounded_partitions(spark)
+    )
     run_to_end(job.start(readings_stream(spark, tables_dir)))
     return job.averages(spark)
 
@@ -126,7 +135,9 @@ def window_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current alert per window and code, upserted from the window alert topic."""
     run = run_folder(spark, "alert-state")
-    job = AlertStateUpsertJob(f"{run}/table", f"{run}/checkpoint", available_now=True)
+    job = AlertStateUpsertJob(
+        f"{run}/table", f"{run}/checkpoint", available_now=True, state_partitions=bounded_partitions(spark)
+    )
     stream = _export_stream(spark, tables_dir, ALERT_RECORDS, WINDOW_ALERTS_TOPIC)
     run_to_end(job.start(stream))
     return job.current(spark)
@@ -150,7 +161,16 @@ def console_sink(spark: SparkSession, tables_dir: str, max_rows: int = 20) -> Da
 
     readings = usable_readings(readings_stream(spark, tables_dir))
     stats = window_averages(readings.withWatermark("event_time", "10 seconds"))
-    run_to_end(start_query(stats, show, f"{run}/checkpoint", output_mode="complete", available_now=True))
+    run_to_end(
+        start_query(
+            stats,
+            show,
+            f"{run}/checkpoint",
+            output_mode="complete",
+            available_now=True,
+            state_partitions=bounded_partitions(spark),
+        )
+    )
     last = log.latest(spark)
     if last is None:
         return spark.createDataFrame([], stats.schema)

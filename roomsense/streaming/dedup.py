@@ -29,6 +29,7 @@ class DedupJob:
     parts_root: str
     checkpoint: str
     available_now: bool = False
+    state_partitions: int | None = None
     trigger_seconds: float | None = None
 
     @property
@@ -45,6 +46,7 @@ class DedupJob:
             checkpoint=self.checkpoint,
             available_now=self.available_now,
             trigger_seconds=self.trigger_seconds,
+            state_partitions=self.state_partitions,
         )
 
     def deliveries(self, spark: SparkSession) -> DataFrame:

@@ -28,6 +28,7 @@ class PublishReadingsJob:
     output_root: str
     checkpoint: str
     available_now: bool = False
+    state_partitions: int | None = None
     trigger_seconds: float | None = None
 
     @property
@@ -51,4 +52,5 @@ class PublishReadingsJob:
             checkpoint=self.checkpoint,
             available_now=self.available_now,
             trigger_seconds=self.trigger_seconds,
+            state_partitions=self.state_partitions,
         )

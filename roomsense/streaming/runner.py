@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 log = logging.getLogger(__name__)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_query(
     df: DataFrame,
@@ -19,6 +21,7 @@ def start_query(
     trigger_seconds: float | None = None,
     available_now: bool = False,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``df`` with a ``foreachBatch`` sink and a checkpoint folder.
 
@@ -27,6 +30,12 @@ def start_query(
     ``available_now`` the query processes what is there and stops. The
     checkpoint keeps source offsets and window state, so a restart with the
     same folder resumes where the last run committed.
+
+    ``state_partitions`` sets the shuffle partitions of this query alone
+    (state store partitions and the aggregations inside its batches, where
+    adaptive execution is off). A query takes the setting when it starts and
+    keeps it in its checkpoint, so the session's own value is restored right
+    after the start.
     """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(process_batch)
     if query_name:
@@ -35,7 +44,21 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, previous)
+
+
+def bounded_partitions(spark) -> int:
+    """The session's shuffle partitions, but no more than the cluster has cores."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

@@ -67,6 +67,7 @@ class WindowStatsUpsertJob:
     duration_seconds: int = DURATION_SECONDS
     slide_seconds: int = SLIDE_SECONDS
     available_now: bool = False
+    state_partitions: int | None = None
     trigger_seconds: float | None = None
 
     @property
@@ -86,6 +87,7 @@ class WindowStatsUpsertJob:
             checkpoint=self.checkpoint,
             available_now=self.available_now,
             trigger_seconds=self.trigger_seconds,
+            state_partitions=self.state_partitions,
         )
 
     def averages(self, spark: SparkSession) -> DataFrame:
@@ -107,6 +109,7 @@ class AlertStateUpsertJob:
     table_root: str
     checkpoint: str
     available_now: bool = False
+    state_partitions: int | None = None
     trigger_seconds: float | None = None
 
     @property
@@ -126,6 +129,7 @@ class AlertStateUpsertJob:
             checkpoint=self.checkpoint,
             available_now=self.available_now,
             trigger_seconds=self.trigger_seconds,
+            state_partitions=self.state_partitions,
         )
 
     def current(self, spark: SparkSession) -> DataFrame:

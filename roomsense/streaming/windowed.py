@@ -76,6 +76,7 @@ class WindowedAlertJob:
     console_rows: int = 0
     trigger_seconds: float | None = None
     available_now: bool = False
+    state_partitions: int | None = None
     query_name: str | None = None
     retain_batches: int | None = None
     _schema: T.StructType | None = None
@@ -137,6 +138,7 @@ class WindowedAlertJob:
             trigger_seconds=self.trigger_seconds,
             available_now=self.available_now,
             query_name=self.query_name,
+            state_partitions=self.state_partitions,
         )
 
     def emitted(self, spark: SparkSession) -> DataFrame:
