@@ -2,7 +2,7 @@
 
 Catalyst pushes a filter below the projection that defines the columns it
 tests, replacing each column by its defining expression. For a column built
-from ``from_json`` that means the JSON parser runs again for every reference
+from ``from_json`` that means the JSON parser runs again for every use
 in the pushed filter. Values produced by a generator are different: a filter
 on them is not pushed below the generator. Emitting the values as the single
 element of an array and ``inline``-ing it keeps the row count and whole-stage

@@ -7,7 +7,7 @@ run may be deleted. Both hold when every write goes to a fresh
 only the newest attempt of each slot: a replay adds an attempt that
 supersedes the earlier one, and no folder is ever overwritten.
 
-Slots are found by listing folders on the driver (file-system metadata
+Slots are found by listing folders on the Spark driver (file-system metadata
 only, one entry per batch), then read in one Spark scan.
 """
 
