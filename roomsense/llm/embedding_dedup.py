@@ -7,7 +7,7 @@ Crowded cells are compared block by block in separate tasks.
 
 from __future__ import annotations
 
-from math import isqrt, sqrt
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +77,7 @@ def embedding_groups(vectors: DataFrame, *, least: float = 0.95, sample: int = 2
     unique = unique.withColumn("embedding", padded)
 
     chosen = unique.where(F.pmod("k1", F.lit(1 << 30)) <= F.lit(int((1 << 30) * min(1.0, sample / total))))
-    centres = spherical_centres(_matrix(chosen.select("embedding").toArrow()["embedding"], width) if not chosen.isEmpty() else np.eye(1, width), min(isqrt(total) + 1, sample // 8))
+    centres = spherical_centres(_matrix(chosen.select("embedding").toArrow()["embedding"], width) if not chosen.isEmpty() else np.eye(1, width), min(total // BLOCK + 1, sample // 8))
     between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
     reach = sqrt(1 - least * least) + 1e-9
 
