@@ -104,3 +104,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
         else:
             out.append(mixed((words[a:b] * _PLACES[: b - a]).sum(dtype=np.uint64, keepdims=True)) if b > a else joined[:0])
     return out
+
+
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums from which ``run_hashes`` reads the hash of any run of bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each ``start`` to its ``end``, alike wherever they stand."""
+    return mixed((sums[end] - sums[start]) * powers(_INVERSE, len(sums))[start])
