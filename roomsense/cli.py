@@ -3,7 +3,7 @@
 Examples::
 
     spark-submit --packages org.apache.spark:spark-sql-kafka-0-10_2.13:4.1.2 \\
-        -m roomsense.cli windowed-alerts --rules rules.csv \\
+        run_alerts.py windowed-alerts --rules rules.csv \\
         --kafka broker:9092 --kafka-setting security.protocol=SASL_SSL \\
         --source-topic bldg.sensor-readings --checkpoint hdfs:///alerts/ckpt/windowed \\
         --output hdfs:///alerts/windowed --mode append
@@ -23,6 +23,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from roomsense.operators.windows import DURATION_SECONDS, SLIDE_SECONDS
 from roomsense.schemas import RULE_TEXT_SCHEMA
 from roomsense.sources.rules import read_rules_csv
 from roomsense.sources.topics import (
@@ -65,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--checkpoint", required=True, help="shared folder for offsets and state")
     p.add_argument("--output", required=True, help="folder for batch output or quarantined records")
     p.add_argument("--mode", default="complete", choices=["complete", "update", "append"])
+    p.add_argument("--window-seconds", type=int, default=DURATION_SECONDS, help="length of the averaged windows")
+    p.add_argument("--slide-seconds", type=int, default=SLIDE_SECONDS, help="time between window starts")
+    p.add_argument("--lateness-seconds", type=int, default=10, help="how late a reading may come in append and update mode")
     p.add_argument("--strict-time", action="store_true", help="accept only yyyy-MM-dd HH:mm:ss event times")
     p.add_argument("--max-per-batch", type=int, help="records per micro-batch (Kafka)")
     p.add_argument("--trigger-seconds", type=float, help="start batches at this interval")
@@ -75,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="key window alerts by window, rule and metric so readers can drop re-sent copies",
     )
-    p.add_argument("--retain-batches", type=int, help="keep the batch log of only the last N batches")
+    p.add_argument("--retain-batches", type=int, help="keep the batch log of only the last N batches (complete mode)")
     p.add_argument("--rocksdb", action="store_true", help="keep window state in RocksDB (large or long-lived state)")
     p.add_argument("--state-partitions", type=int, help="shuffle partitions of the window state; fixed at the first start")
     return p
@@ -113,6 +117,9 @@ def main(argv: list[str] | None = None) -> None:
             output_root=args.output,
             checkpoint=args.checkpoint,
             output_mode=args.mode,
+            duration_seconds=args.window_seconds,
+            slide_seconds=args.slide_seconds,
+            delay_seconds=args.lateness_seconds,
             strict_time=args.strict_time,
             alert_topic=args.alert_topic,
             console_rows=args.console_rows,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Decimal number text accepted as a bound.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Special values accepted as a bound, case ignored.
-SPECIAL_PATTERN = r"^(?i)([+-]?infinity|nan)$"
+SPECIAL_PATTERN = r"^(?i)(-?infinity|nan)$"
 
 
 def trimmed(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomsense.functions.text import is_json_object
+from roomsense.functions.text import STRICT_JSON, is_json_object
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -40,7 +40,7 @@ def parse_reading(text: Column, fractional: bool = False) -> Column:
     return F.from_json(
         text,
         reading_schema(fractional),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_JSON},
     )
 
 

@@ -54,6 +54,11 @@ def event_time(text: Column, strict: bool = False) -> Column:
     return event_time_strict(text) if strict else event_time_lenient(text)
 
 
+def _whole(value: Column, unit: int) -> Column:
+    """How many whole units lie below ``value``; exact where a plain division of large numbers would round up."""
+    return ((value - F.pmod(value, F.lit(unit))) / unit).cast("long")
+
+
 def wire_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC; fractions are truncated, never rounded.
 
@@ -62,8 +67,8 @@ def wire_text(ts: Column) -> Column:
     fall in that zone's daylight-saving gaps or overlaps.
     """
     micros = F.unix_micros(ts)
-    days = F.floor(micros / (SECONDS_PER_DAY * 1_000_000))
-    seconds = F.floor(micros / 1_000_000) - days * SECONDS_PER_DAY
+    days = _whole(micros, SECONDS_PER_DAY * 1_000_000)
+    seconds = _whole(F.pmod(micros, F.lit(SECONDS_PER_DAY * 1_000_000)), 1_000_000)
     clock = F.format_string(
         "%02d:%02d:%02d",
         F.floor(seconds / 3600).cast("int"),
@@ -76,7 +81,7 @@ def wire_text(ts: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (SECONDS_PER_DAY * 1_000_000)).cast("int"))
+    return F.date_from_unix_date(_whole(F.unix_micros(ts), SECONDS_PER_DAY * 1_000_000).cast("int"))
 
 
 def json_time_options(pattern: str = ISO_INSTANT_FORMAT) -> dict[str, str]:

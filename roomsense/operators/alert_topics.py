@@ -15,14 +15,14 @@ from pyspark.sql import types as T
 
 from roomsense.functions.readings import CORRUPT_FIELD
 from roomsense.functions.rows import with_values_once
-from roomsense.functions.text import is_json_object, utf8_text
+from roomsense.functions.text import STRICT_JSON, is_json_object, utf8_text
 from roomsense.functions.times import event_time_lenient, utc_date
 from roomsense.schemas import READING_ALERT_JSON_SCHEMA, WINDOW_ALERT_JSON_SCHEMA
 from roomsense.sources.topics import HUMIDITY_ALERTS_TOPIC, TEMPERATURE_ALERTS_TOPIC
 
 # Exact forms of per-reading alert texts; group 1 is the reading value.
-TEMPERATURE_TEXT_PATTERN = r"^Temperature too high: (-?\d+(\.\d+)?) C$"
-HUMIDITY_TEXT_PATTERN = r"^Humidity out of range: (-?\d+(\.\d+)?)%$"
+TEMPERATURE_TEXT_PATTERN = r"^Temperature too high: (-?\d+(\.\d+)?) C\z"
+HUMIDITY_TEXT_PATTERN = r"^Humidity out of range: (-?\d+(\.\d+)?)%\z"
 
 ALERT_CONTENT = ("window_start", "window_end", "t_avg", "h_avg", "code", "message")
 
@@ -35,7 +35,7 @@ def _parse_objects(records: DataFrame, schema) -> DataFrame:
     )
     parsed = with_values_once(
         text,
-        _j=F.from_json(F.col("_text"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}),
+        _j=F.from_json(F.col("_text"), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_JSON}),
     )
     checked = with_values_once(parsed, _obj=is_json_object(F.col("_text"), F.col("_j"), F.col(f"_j.{CORRUPT_FIELD}")))
     return checked.where(F.col("_obj"))

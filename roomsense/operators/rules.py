@@ -214,10 +214,9 @@ def stats_cross_rules(stats: DataFrame, rules_text: DataFrame, max_rules: int =
     """Every window paired with every rule, before any band is tested.
 
     The product is linear in the windows because the rule file is small;
-    its size is checked before it is broadcast, and a rule table above the
-    limit is refused rather than multiplied out.
+    its size is checked before it is broadcast, and a larger rule table is
+    paired without a broadcast.
     """
     rules = typed_bounds(rules_text)
-    if not at_most(rules, max_rules):
-        raise ValueError(f"rule table has more than {max_rules} rows; pairing every window with them is refused")
-    return stats.select("window_start", "t_avg", "h_avg").crossJoin(F.broadcast(rules))
+    paired = F.broadcast(rules) if at_most(rules, max_rules) else rules
+    return stats.select("window_start", "t_avg", "h_avg").crossJoin(paired)

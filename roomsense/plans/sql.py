@@ -59,13 +59,13 @@ readings AS (
 RULE_BANDS_CTE = r"""
 rule_values AS (
   SELECT id AS rule_id, code, message,
-         CASE WHEN regexp_full_match(trim(humidity_min), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?infinity|nan)')
+         CASE WHEN regexp_full_match(trim(humidity_min), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:-?infinity|nan)')
               THEN try_cast(trim(humidity_min) AS DOUBLE) END AS humidity_min,
-         CASE WHEN regexp_full_match(trim(humidity_max), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?infinity|nan)')
+         CASE WHEN regexp_full_match(trim(humidity_max), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:-?infinity|nan)')
               THEN try_cast(trim(humidity_max) AS DOUBLE) END AS humidity_max,
-         CASE WHEN regexp_full_match(trim(temperature_min), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?infinity|nan)')
+         CASE WHEN regexp_full_match(trim(temperature_min), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:-?infinity|nan)')
               THEN try_cast(trim(temperature_min) AS DOUBLE) END AS temperature_min,
-         CASE WHEN regexp_full_match(trim(temperature_max), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?infinity|nan)')
+         CASE WHEN regexp_full_match(trim(temperature_max), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:-?infinity|nan)')
               THEN try_cast(trim(temperature_max) AS DOUBLE) END AS temperature_max
   FROM alert_rules),
 bands AS (

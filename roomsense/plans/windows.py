@@ -204,7 +204,7 @@ WITH cells AS (
   UNION ALL SELECT id, 'temperature_min', temperature_min FROM alert_rules
   UNION ALL SELECT id, 'temperature_max', temperature_max FROM alert_rules),
 valued AS (
-  SELECT *, CASE WHEN regexp_full_match(trim(bound_text), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?infinity|nan)')
+  SELECT *, CASE WHEN regexp_full_match(trim(bound_text), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:-?infinity|nan)')
                  THEN try_cast(trim(bound_text) AS DOUBLE) END AS bound_value
   FROM cells)
 SELECT id, bound, bound_text, bound_value, bound_value IS NOT NULL AS readable FROM valued

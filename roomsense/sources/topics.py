@@ -163,7 +163,7 @@ class TopicFolder:
         names, so one pass feeds several topics. Partition, offset and record
         time are assigned here, as a broker would.
         """
-        self._append(stamp_records(records, topic), batch_id, max_records_per_file)
+        self._append(stamp_records(records, batch_id, topic), batch_id, max_records_per_file)
 
     def mirror_batch(self, records: DataFrame, batch_id: int, max_records_per_file: int | None = None) -> None:
         """Copy records in the broker layout as they are, positions and times kept.
@@ -179,8 +179,13 @@ class TopicFolder:
         self._append(out, batch_id, max_records_per_file)
 
 
-def stamp_records(records: DataFrame, topic: str | None = None) -> DataFrame:
-    """Give rows the folder record layout: position, append time and headers."""
+def stamp_records(records: DataFrame, batch_id: int, topic: str | None = None) -> DataFrame:
+    """Give rows the folder record layout: position, append time and headers.
+
+    An offset is the batch id followed by the row's number in its partition
+    (33 bits), so positions never repeat between batches.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     cols = set(records.columns)
     topic_col: Column = F.lit(topic) if topic is not None else F.col("topic")
     headers = F.col("headers") if "headers" in cols else F.lit(None).cast(HEADERS_TYPE)
@@ -188,7 +193,7 @@ def stamp_records(records: DataFrame, topic: str | None = None) -> DataFrame:
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.lit(int(batch_id) << 33) + row).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
         headers.alias("headers"),

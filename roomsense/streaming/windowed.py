@@ -82,6 +82,10 @@ class WindowedAlertJob:
     _schema: T.StructType | None = None
     _written: list = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        if self.retain_batches and self.output_mode != "complete":
+            raise ValueError("retain_batches needs complete mode: in other modes each alert is in one batch only")
+
     @property
     def log(self) -> BatchLog:
         return BatchLog(self.output_root)
