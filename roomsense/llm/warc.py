@@ -37,7 +37,9 @@ def write_pages(pages: DataFrame, folder: str, *, least_bytes: int = 100) -> Non
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256))
     repeated = pages.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-    pages = pages.join(repeated.where("copies > 1 and first is not null").drop("copies"), "digest", "left")
+    repeated = repeated.where("copies > 1 and first is not null").select(F.unhex("digest").alias("key"), "first")
+    # Stored, its size is known before the join, which then need not move the pages if it is small.
+    pages = pages.join(stored(repeated, "repeated-pages"), F.unhex("digest") == F.col("key"), "left")
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     name = lambda page: F.concat(F.lit(PAGE), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     block = F.concat(F.lit(HTTP + "\r\n"), F.when(revisit, "").otherwise(F.col("html")))
@@ -78,64 +80,88 @@ def _on_chain(candidates: DataFrame) -> DataFrame:
     return marked.join(reached, ["file", "head"]).drop("head")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file, at, headers, block)`` of every record of the uncompressed archives in ``folder``.
+def _header_value(name: str) -> Column:
+    return F.nullif(F.regexp_extract("headers", rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
-    ``at`` is the record's byte offset, ``headers`` its header lines as text and ``block`` its content as bytes.
-    Magic lines inside payloads are content. Reading of a file ends at the first record whose header cannot be
-    read or whose content the file does not hold in full; files that do not start with a record give none.
-    """
-    rows = spark.read.option("lineSep", MAGIC).text(folder)
-    rows = rows.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"), "value")
-    rows = stored(rows, "archive-rows")
+
+def _block(value: str) -> Column:
+    """The content that follows the headers in ``value``, as long as they say."""
+    return F.substring(F.col(value).cast("binary"), F.octet_length("headers") + len(END) + 1, F.col("length").cast("int"))
+
+
+def _payload(block: str) -> Column:
+    head = F.octet_length(F.substring_index(F.col(block).cast("string"), END, 1))
+    return F.substring(block, head + len(END) + 1, F.octet_length(block))
+
+
+def _chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives cut at every magic line; ``k1`` and ``k2`` identify a chunk's content."""
+    rows = spark.read.option("lineSep", MAGIC).text(folder).withColumn("headers", F.substring_index("value", END, 1))
+    length = F.regexp_extract("headers", r"(?im)^Content-Length:[ \t]*(\d{1,18})[ \t]*\r?$", 1).try_cast("long")
+    return rows.withColumns({"length": length, "k1": F.xxhash64("value"), "k2": F.xxhash64("value", F.lit(1))})
+
+
+def _owned_chunks(chunks: DataFrame) -> DataFrame:
+    """Every chunk that belongs to a record, with the record's offset and number of chunks, and measures of its payload."""
     size = len(MAGIC)
-    head = F.substring_index("value", END, 1)
-    stated = F.regexp_extract(head, r"(?im)^Content-Length:[ \t]*(\d{1,18})[ \t]*\r?$", 1)
-    spans = rows.select(
-        "file", "split", "row", F.octet_length("value").alias("bytes"), F.octet_length(head).alias("head_bytes"), stated.try_cast("long").alias("length")
+    spans = chunks.withColumn("block", _block("value")).withColumn("payload", _payload("block")).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"),
+        "headers", "length", "k1", "k2", F.octet_length("value").alias("bytes"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"),
     )
     before = Window.partitionBy("file").orderBy("split", "row").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("at", F.sum(F.col("bytes") + size).over(before) - size)
+    spans = stored(spans, "archive-spans").withColumn("at", F.sum(F.col("bytes") + size).over(before) - size)
     spans = spans.withColumn("end", F.max(F.coalesce("at", F.lit(-size)) + size + F.col("bytes")).over(Window.partitionBy("file")))
-    spans = spans.withColumn("next", F.col("at") + size + F.col("head_bytes") + F.col("length") + 2 * len(END))
-    spans = stored(spans.where("at is not null").withColumn("next", F.when(F.col("next") <= F.col("end"), F.col("next"))), "spans")
+    after = F.col("at") + size + F.octet_length("headers") + F.col("length") + 2 * len(END)
+    spans = stored(spans.where("at is not null").withColumn("next", F.when(after <= F.col("end"), after)), "spans")
 
     records = _on_chain(spans.select("file", "at", "next")).where("next is not null").select("file", "at", F.col("at").alias("record"))
     owner = F.last("record", ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
     owned = spans.join(records, ["file", "at"], "left").withColumn("record", owner).where("record is not null")
-    parts = F.count("*").over(Window.partitionBy("file", "record"))
-    texts = owned.withColumn("parts", parts).select("file", "row", "at", "record", "parts").join(rows.select("file", "row", "value"), ["file", "row"])
-    whole = texts.where("parts = 1").select("file", "record", "value")
+    return owned.withColumn("parts", F.count("*").over(Window.partitionBy("file", "record")))
+
+
+def _joined_chunks(owned: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``(file, at, headers, block)`` of the records whose chunks are given."""
+    wanted = chunks.select("k1", "k2", "value").join(owned.select("k1", "k2"), ["k1", "k2"], "left_semi").dropDuplicates(["k1", "k2"])
+    texts = owned.select("file", "at", "record", "k1", "k2").join(wanted, ["k1", "k2"])
     pieces = F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda x: x["value"])
-    joined = texts.where("parts > 1").groupBy("file", "record").agg(F.array_join(pieces, MAGIC).alias("value"))
-    records = whole.union(joined).withColumn("headers", head)
-    block = F.substring(F.col("value").cast("binary"), F.octet_length("headers") + len(END) + 1, stated.cast("int"))
-    return records.select("file", F.col("record").alias("at"), "headers", block.alias("block"))
+    records = texts.groupBy("file", "record").agg(F.array_join(pieces, MAGIC).alias("whole"))
+    first = owned.where("at = record").select("file", "record", "headers", "length")
+    return records.join(first, ["file", "record"]).select("file", F.col("record").alias("at"), "headers", _block("whole").alias("block"))
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file, at, headers, block)`` of every record of the uncompressed archives in ``folder``.
+
+    ``at`` is the record's byte offset, ``headers`` its header lines as text and ``block`` its content as bytes.
+    Magic lines inside payloads are content. Reading of a file ends at the first record whose header cannot be
+    read or whose content the file does not hold in full; files that do not start with a record give none.
+    """
+    chunks = _chunks(spark, folder)
+    return _joined_chunks(_owned_chunks(chunks), chunks)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``(page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload)`` of archived pages.
+    """``(page_id, url, payload_bytes, payload_digest, record_type, refers_to)`` of archived pages.
 
-    Size and SHA-256 are measured on the payload read; those of a revisit are its response's, and its
-    ``payload`` is null.
+    Size and SHA-256 are measured on the payload read; those of a revisit are its response's. Only payloads that
+    hold magic lines are put together again; all others are measured where they are read.
     """
-    header = lambda name: F.nullif(F.regexp_extract("headers", rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
-    page = lambda name: F.regexp_extract(F.coalesce(header(name), F.lit("")), rf"^{PAGE}(-?\d+)>$", 1)
-    http = F.octet_length(F.substring_index(F.col("block").cast("string"), END, 1)) + len(END)
-    rows = read_records(spark, folder).select(
-        page("WARC-Record-ID").try_cast("long").alias("page_id"),
-        header("WARC-Target-URI").alias("url"),
-        header("WARC-Type").alias("record_type"),
-        page("WARC-Refers-To").try_cast("long").alias("refers_to"),
-        F.substring("block", http + 1, F.octet_length("block")).alias("payload"),
+    chunks = _chunks(spark, folder)
+    owned = stored(_owned_chunks(chunks), "owned")
+    cut = _joined_chunks(stored(owned.where("parts > 1"), "cut-records"), chunks).withColumn("payload", _payload("block"))
+    cut = cut.select("headers", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
+    page = lambda name: F.regexp_extract(F.coalesce(_header_value(name), F.lit("")), rf"^{PAGE}(-?\d+)>$", 1).try_cast("long")
+    records = owned.where("parts = 1").select("headers", "payload_bytes", "payload_digest").union(cut).select(
+        page("WARC-Record-ID").alias("page_id"), _header_value("WARC-Target-URI").alias("url"), "payload_bytes", "payload_digest",
+        _header_value("WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"),
     )
-    measured = rows.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)})
-    measured = stored(measured, "archived-pages")
-    columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
-    responses = measured.where("record_type <> 'revisit'").select(columns)
+    records = stored(records, "archived-pages")
+    responses = records.where("record_type <> 'revisit'")
     first = responses.where("page_id is not null").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
-    revisits = measured.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest", "payload").join(first, "refers_to", "left")
-    return responses.union(revisits.withColumn("payload", F.lit(None).cast("binary")).select(columns))
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(first, "refers_to", "left")
+    return responses.union(revisits.select(responses.columns))
 
 
 def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:

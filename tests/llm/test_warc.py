@@ -37,10 +37,11 @@ def test_magic_inside_payloads(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
     try:
         read = read_pages(spark, folder).collect()
+        blocks = [r.block.decode() for r in read_records(spark, folder).collect()]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in read), key=str) == expected(rows)
-    assert {r.page_id: r.payload.decode() for r in read if r.record_type == "response"} == {p: h or "" for p, h in rows if p not in (None, 2)}
+    assert sorted(blocks) == sorted(HTTP + "\r\n" + ("" if p in (None, 2) else h or "") for p, h in rows)
     assert all(r.url == f"http://h/{r.page_id}%0D%0AX: y" for r in read)
 
 
@@ -56,4 +57,4 @@ def test_broken_archives(spark):
 def test_no_pages(spark):
     folder = run_folder(spark, "warc-test")
     write_pages(spark.createDataFrame([], "page_id long, url string, html string"), folder)
-    assert read_pages(spark, folder).count() == 0 and HTTP
+    assert read_pages(spark, folder).count() == 0
