@@ -1,7 +1,7 @@
 """Join documents whose sets of word shingles are alike, by token unions of groups of documents.
 
 Equal sets are joined first and compared once. A document can only match another if they share one of its
-rarest shingles, so those are indexed; documents that share an indexed shingle form groups, dealt into blocks.
+rarest shingles, so those are indexed; documents that share enough of them form groups, dealt into blocks.
 For each block the union of its members' shingles bounds what a querying document can have in common with any
 of them, and only blocks within the bound are opened and compared exactly. Blocks whose members are already
 joined with the querying document are not asked.
@@ -24,6 +24,8 @@ from roomsense.sources.tables import read_table
 
 COUNTERS = 1 << 20
 MEMBERS, QUERIES = 256, 1024
+#: Rare shingles that two large matching sets must share; the more, the fewer sets are fetched and the longer the index.
+COMMON = 8
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -59,9 +61,13 @@ def _signature(shingles: np.ndarray) -> tuple[int, int, int]:
     return len(shingles), int(shingles.sum(dtype=np.uint64).astype(np.int64)), int(np.bitwise_xor.reduce(mixed).astype(np.int64)) if len(mixed) else 0
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(np.concatenate(rows), pa.int64()))
+
+
 def _join_block(table: pa.Table, percent: int) -> pa.Table:
     """Links that join what the exact comparison of querying documents with the block's members joins."""
-    members, queries = table.filter(table["member"]), table.filter(pa.compute.invert(table["member"]))
+    members, queries = table.filter(table["member"]), table.filter(table["asks"])
     empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
     if not len(members) or not len(queries):
         return empty
@@ -72,7 +78,7 @@ def _join_block(table: pa.Table, percent: int) -> pa.Table:
     held = np.bincount(place, minlength=len(union))
     first = np.cumsum(held) - held
 
-    asked = flat(queries)
+    asked, askers = flat(queries), queries["node"].to_numpy()
     at = np.minimum(np.searchsorted(union, asked), len(union) - 1)
     known = union[at] == asked
     lengths = pa.compute.list_value_length(queries["shingles"]).to_numpy()
@@ -81,27 +87,34 @@ def _join_block(table: pa.Table, percent: int) -> pa.Table:
     bound = common[ends] - common[ends - lengths]
     left, right = [], []
     for q in np.flatnonzero(100 * bound >= percent * lengths):
-        tokens = at[ends[q] - lengths[q] : ends[q]][known[ends[q] - lengths[q] : ends[q]]]
+        own = slice(ends[q] - lengths[q], ends[q])
+        tokens = at[own][known[own]]
         n = held[tokens]
         rows = np.repeat(first[tokens] - np.cumsum(n) + n, n) + np.arange(n.sum())
         shared = np.bincount(holder[rows], minlength=len(sizes))
         matches = ids[100 * shared >= percent * (sizes + lengths[q] - shared)]
         right.append(matches)
-        left.append(np.full(len(matches), queries["node"][q].as_py()))
+        left.append(np.full(len(matches), askers[q]))
     if not left:
         return empty
     a, b = star_links(np.concatenate(left), np.concatenate(right))
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _links(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
-    """Links between documents and the blocks they ask: ``queries(node, family, block)``."""
-    asked = queries.groupBy("family", "block").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("shares"))
-    blocks = members.join(asked, ["family", "block"])
-    stay = blocks.select("family", "block", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(True).alias("member"), "node", "shingles")
-    ask = queries.join(asked, ["family", "block"]).join(members.select("node", "shingles"), "node")
-    ask = ask.select("family", "block", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), F.lit(False).alias("member"), "node", "shingles")
-    return stay.union(ask).groupBy("family", "block", "share").applyInArrow(lambda table: _join_block(table, percent), "a long, b long")
+def _links(members: DataFrame, queries: DataFrame, percent: int, *, within: bool) -> DataFrame:
+    """Links between the documents of ``queries(node, family, block)`` and the blocks they ask.
+
+    With ``within``, members are also compared with their own block, whether or not others ask it.
+    """
+    shares = queries.groupBy("family", "block").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("shares"))
+    blocks = members.join(shares, ["family", "block"], "left" if within else "inner")
+    share = F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1))
+    stay = blocks.select("family", "block", share.alias("share"), "node", "shingles", F.lit(True).alias("member"))
+    stay = stay.withColumn("asks", (F.col("share") == 0) & F.lit(within))
+    asks = queries.join(shares, ["family", "block"]).withColumn("share", F.pmod(F.xxhash64("node"), "shares").cast("int"))
+    asks = asks.join(members.select("node", "shingles"), "node")
+    asks = asks.select("family", "block", "share", "node", "shingles", F.lit(False).alias("member"), F.lit(True).alias("asks"))
+    return stay.union(asks).groupBy("family", "block", "share").applyInArrow(lambda table: _join_block(table, percent), "a long, b long")
 
 
 def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -116,51 +129,58 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     frequencies = shingle_frequencies(docs, words)
 
     def rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each set's size and signature, and the shingles of which a match must share one."""
+        """Each set's size and signature, and its rarest shingles: matching sets share ``COMMON`` of them, or as many as small sets must."""
         for batch in batches:
             for start, end, data, offsets in text_blocks(batch.column("text")):
-                sets = shingle_sets(data, offsets, words)
-                found = [s[np.argsort(frequencies[_counter(s)], kind="stable")[: len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64) for s in sets]
-                n, k1, k2 = zip(*map(_signature, sets))
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found), pa.int64()))
-                yield pa.record_batch([batch.column("doc_id").slice(start, end - start), pa.array(n, pa.int64()), pa.array(k1, pa.int64()), pa.array(k2, pa.int64()), lists], ["doc_id", "n", "k1", "k2", "rare"])
+                found, signatures = [], []
+                for shingles in shingle_sets(data, offsets, words):
+                    least = -(-percent * len(shingles) // 100)
+                    order = np.argsort(frequencies[_counter(shingles)], kind="stable")
+                    found.append(shingles[order[: len(shingles) - least + min(COMMON, least)]].view(np.int64))
+                    signatures.append(_signature(shingles))
+                n, k1, k2 = (pa.array(x, pa.int64()) for x in zip(*signatures))
+                yield pa.record_batch([batch.column("doc_id").slice(start, end - start), n, k1, k2, _lists(found)], ["doc_id", "n", "k1", "k2", "rare"])
 
     marked = stored(docs.mapInArrow(rarest, "doc_id long, n long, k1 long, k2 long, rare array<long>"), "rare-shingles")
-    known = marked.where("doc_id is not null and n > 0")
-    unique = stored(known.groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("node"), F.any_value("rare").alias("rare")), "unique-sets")
-
-    index = unique.select("node", "k1", F.explode("rare").alias("token"))
-    shared = index.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    index = stored(index.join(shared, "token"), "shared-shingles")
-    family = index.groupBy("node", "k1").agg(F.max_by("token", F.struct("holders", "token")).alias("family"))
+    known = marked.where("doc_id is not null and n > 0").groupBy("n", "k1", "k2")
+    unique = stored(known.agg(F.min("doc_id").alias("node")), "unique-sets")
+
+    index = known.agg(F.min("doc_id").alias("node"), F.any_value("rare").alias("rare")).select("node", F.explode("rare").alias("token")).repartition("token")
+    shared = index.groupBy("token").agg(F.count("node").alias("holders"), F.min("node").alias("low"), F.max("node").alias("high"))
+    index = stored(index.join(shared.where("low < high"), "token").select("node", "token", "holders"), "shared-shingles")
+    least = lambda n: F.ceil(n * percent / 100)
+    family = index.groupBy("node").agg(F.count("*").alias("common"), F.max_by("token", F.struct("holders", "token")).alias("family"))
+    family = family.join(unique.select("node", "k1", F.least(F.lit(COMMON), least(least(F.col("n")))).alias("needed")), "node").where("common >= needed")
     blocks = family.groupBy("family").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"))
     family = family.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    family = family.select(F.col("node").alias("doc_id"), "k1", "needed", "family", "block", "blocks")
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in text_blocks(batch.column("text")):
-                found = shingle_sets(data, offsets, words)
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found).view(np.int64), pa.int64()))
-                rows = batch.slice(start, end - start)
+                found, rows = shingle_sets(data, offsets, words), batch.slice(start, end - start)
                 same = pa.array([_signature(s)[1] == k for s, k in zip(found, rows.column("k1").to_pylist())])
-                yield pa.record_batch([*(rows.column(c) for c in ("node", "family", "block", "blocks")), lists], ["node", "family", "block", "blocks", "shingles"]).filter(same)
+                kept = [rows.column(c) for c in ("doc_id", "needed", "family", "block", "blocks")]
+                yield pa.record_batch([*kept, _lists([s.view(np.int64) for s in found])], ["node", "needed", "family", "block", "blocks", "shingles"]).filter(same)
 
-    texts = docs.join(family.withColumnRenamed("node", "doc_id"), "doc_id").withColumnRenamed("doc_id", "node")
-    members = stored(texts.mapInArrow(sets, "node long, family long, block int, blocks int, shingles array<long>").dropDuplicates(["node", "family"]), "groups")
+    # The same join at every size: what a small input would broadcast grows with the documents.
+    texts = docs.join(family.hint("merge"), "doc_id").withColumn("version", F.xxhash64("text")).dropDuplicates(["doc_id", "k1", "version"])
+    members = stored(texts.mapInArrow(sets, "node long, needed long, family long, block int, blocks int, shingles array<long>"), "groups")
 
-    near = F.array_distinct(F.array("block", F.pmod(F.col("block") + 1, "blocks")))
-    links = stored(_links(members, members.select("node", "family", F.explode(near).alias("block")), percent), "near-links")
-    joined = members.select("node", "family", "block").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    following = members.where("blocks > 1").select("node", "family", F.pmod(F.col("block") + 1, "blocks").alias("block"))
+    links = stored(_links(members, following, percent, within=True), "near-links")
+    joined = members.drop("shingles").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     joined = stored(joined, "joined")
     held = joined.groupBy("family", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     matrix = index.join(joined, "node").select("token", "family", "block").distinct().join(held, ["family", "block"])
-    own = joined.select("node", "component", F.col("family").alias("own_family"), F.col("block").alias("own_block"))
-    asking = index.select("token", "node").join(own, "node").join(matrix, "token")
+    own = joined.select("node", "needed", "component", F.col("family").alias("own_family"), F.col("block").alias("own_block"))
     further = F.struct("own_family", "own_block") < F.struct(F.col("family").alias("own_family"), F.col("block").alias("own_block"))
-    asking = asking.where(further & ((F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))))
-    links = links.union(_links(members, stored(asking.select("node", "family", "block").distinct(), "queries"), percent))
+    apart = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
+    asking = index.select("token", "node").join(own, "node").join(matrix, "token").where(further & apart)
+    asking = asking.groupBy("node", "needed", "family", "block").agg(F.count("*").alias("common")).where("common >= needed")
+    links = links.union(_links(members, stored(asking.select("node", "family", "block"), "queries"), percent, within=False))
 
-    groups = unique.select("n", "k1", "k2", "node").join(connected_components(links), "node", "left")
+    groups = unique.join(connected_components(links), "node", "left")
     groups = groups.select("n", "k1", "k2", F.coalesce("component", "node").alias("component_id"))
     rows = marked.select("doc_id", "n", "k1", "k2").join(groups, ["n", "k1", "k2"], "left")
     return rows.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
