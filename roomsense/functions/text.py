@@ -36,7 +36,7 @@ def is_whole_object(text: Column) -> Column:
     """
     only = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<x:string>>", STRICT_JSON)
     field = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), "struct<r:struct<x:string>>", STRICT_JSON)["r"]
-    return F.coalesce((F.size(only) == 1) & F.get(only, F.lit(0)).isNotNull() & field.isNotNull(), F.lit(False))
+    return F.coalesce((F.size(only) == 1) & field.isNotNull(), F.lit(False))
 
 
 def is_json_object(text: Column, parsed: Column | None = None, corrupt: Column | None = None) -> Column:
