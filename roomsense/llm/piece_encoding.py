@@ -24,19 +24,24 @@ from roomsense.llm.storage import stored
 from roomsense.llm.tokens import tokenizer_file
 from roomsense.sources.tables import read_table
 
+#: What models write for a space.
 SPACE = "▁"
-#: Stands for a space mark that is part of the text; no vocabulary has it.
-OWN_MARK = "\U0010ffff"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORD = re.compile(" *[^ ]+| +")
 CACHED = 300_000
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """``known`` maps a piece to its id and score; characters outside it become their UTF-8 bytes, from ``first_byte`` on."""
+    """``known`` maps a piece to its id and score; characters outside it become their UTF-8 bytes, from ``first_byte`` on.
+
+    ``prefixes`` has every beginning of a piece, with id and score where it is itself one, else with nothing.
+    ``spelled`` has the UTF-8 bytes that each id stands for.
+    """
 
     known: dict[str, tuple[int, float]]
+    prefixes: dict[str, tuple[int, float] | tuple[()]]
     texts: list[str]
+    spelled: list[bytes]
     first_byte: int
     longest: int
     unknown: float
@@ -47,32 +52,41 @@ def load_pieces(path: str) -> Pieces:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     size = model.get_piece_size()
     plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    known = {model.id_to_piece(i): (i, model.get_score(i)) for i in plain}
-    texts = [model.id_to_piece(i) if model.id_to_piece(i) in known else "" for i in range(size)]
+    texts = [""] * size
+    for i in plain:
+        texts[i] = model.id_to_piece(i).replace(SPACE, " ")
+    known = {texts[i]: (i, model.get_score(i)) for i in plain}
     lowest = min(score for _, score in known.values())
-    return Pieces(known, texts, next(i for i in range(size) if model.is_byte(i)), max(map(len, known)), lowest - 10)
+    first_byte = next(i for i in range(size) if model.is_byte(i))
+    prefixes = {piece[:n]: () for piece in known for n in range(1, len(piece))} | known
+    spelled = [text.encode() for text in texts]
+    spelled[first_byte : first_byte + 256] = [bytes([b]) for b in range(256)]
+    return Pieces(known, prefixes, texts, spelled, first_byte, max(map(len, known)), lowest - 10)
 
 
-def _marked(text: str) -> str:
-    return SPACE + text.replace(SPACE, OWN_MARK).replace(" ", SPACE) if text else ""
+def _led(text: str | None) -> str:
+    """The text with the space that starts its first word."""
+    return " " + text if text else ""
 
 
 def best_ids(text: str, pieces: Pieces, start: int = 0, end: int | None = None) -> list[int]:
     """Ids of the best-scored pieces of ``text[start:end]``; of equal ones, that whose last pieces start first."""
     end = len(text) if end is None else end
-    best, back = [0.0] + [-np.inf] * (end - start), [0] * (end - start + 1)
+    best, back, beginning = [0.0] + [-np.inf] * (end - start), [0] * (end - start + 1), pieces.prefixes.get
     for i in range(start, end):
         score = best[i - start]
-        for j in range(i + 1, min(end, i + pieces.longest) + 1):
-            found = pieces.known.get(text[i:j])
-            value = found[1] if found else pieces.unknown if j == i + 1 else None
-            if value is not None and score + value > best[j - start]:
-                best[j - start], back[j - start] = score + value, i
+        if not beginning(text[i]) and score + pieces.unknown > best[i + 1 - start]:
+            best[i + 1 - start], back[i + 1 - start] = score + pieces.unknown, i
+        for j in range(i + 1, end + 1):
+            if (found := beginning(text[i:j])) is None:
+                break
+            if found and score + found[1] > best[j - start]:
+                best[j - start], back[j - start] = score + found[1], i
     parts, at = [], end
     while at > start:
         piece = text[back[at - start] : at]
         found = pieces.known.get(piece)
-        parts.append([found[0]] if found else [pieces.first_byte + b for b in piece.replace(OWN_MARK, SPACE).encode()])
+        parts.append([found[0]] if found else [pieces.first_byte + b for b in piece.encode()])
         at = back[at - start]
     return [i for part in reversed(parts) for i in part]
 
@@ -87,10 +101,13 @@ def crossing_scores(text: str, length: int, pieces: Pieces) -> np.ndarray:
     best = np.full((length + reach, reach), -np.inf)
     best[np.arange(reach), np.arange(reach)] = 0
     for i in range(length):
-        for j in range(i + 1, min(len(text), i + reach) + 1):
-            found = pieces.known.get(text[i:j])
-            if found or j == i + 1:
-                np.maximum(best[j], best[i] + (found[1] if found else pieces.unknown), out=best[j])
+        if not pieces.prefixes.get(text[i]):
+            np.maximum(best[i + 1], best[i] + pieces.unknown, out=best[i + 1])
+        for j in range(i + 1, len(text) + 1):
+            if (found := pieces.prefixes.get(text[i:j])) is None:
+                break
+            if found:
+                np.maximum(best[j], best[i] + found[1], out=best[j])
     return best[length : length + reach].T
 
 
@@ -110,11 +127,11 @@ def choose_crossings(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
 def encode_texts(docs: DataFrame, pieces: Pieces, *, chunk: int = 200_000) -> DataFrame:
     """``(doc_id, text, ids)`` for every row of ``docs(doc_id, text)``.
 
-    Spaces are marks that start a word, and a text starts with one. Null and empty texts have no ids. Texts of
+    A space starts the word after it, and one is put before the text. Null and empty texts have no ids. Texts of
     more than ``chunk`` characters are encoded in parallel, with a sequence of the same score as in one piece.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    splits = not any(SPACE in piece.lstrip(SPACE) for piece in pieces.known)
+    splits = not any(" " in piece.lstrip(" ") for piece in pieces.known)
     schema = "doc_id long, text string, ids array<int>"
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +141,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, chunk: int = 200_000) -> Da
                 rows, found = batch.slice(first, 200), []
                 for text in rows.column("text").to_pylist():
                     ids: list[int] = []
-                    for word in WORD.findall(_marked(text or "")) if splits else [_marked(text or "")]:
+                    for word in WORD.findall(_led(text)) if splits else [_led(text)]:
                         if (known := seen.get(word)) is None:
                             if len(seen) >= CACHED:
                                 seen.clear()
@@ -140,7 +157,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, chunk: int = 200_000) -> Da
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in zip(batch.column("row").to_pylist(), batch.column("text")):
-                text = _marked(text.as_py())
+                text = _led(text.as_py())
                 for i, at in enumerate(range(0, len(text), chunk)):
                     length = min(chunk, len(text) - at)
                     yield pa.record_batch([[row], pa.array([i], pa.int32()), pa.array([length], pa.int32()), [text[at : at + length + pieces.longest - 1]]], ["row", "chunk", "length", "part"])
@@ -167,20 +184,9 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, chunk: int = 200_000) -> Da
     return short.union(giant.join(joined, "row").select("doc_id", "text", "ids"))
 
 
-def decode_ids(ids: list[int], pieces: Pieces) -> str:
+def decode_ids(ids: Iterable[int], pieces: Pieces) -> str:
     """The text whose ids these are."""
-    out: list[str] = []
-    run = bytearray()
-    for i in ids:
-        if pieces.first_byte <= i < pieces.first_byte + 256:
-            run.append(i - pieces.first_byte)
-            continue
-        if run:
-            out.append(run.decode(errors="replace").replace(SPACE, OWN_MARK))
-            run.clear()
-        out.append(pieces.texts[i])
-    out.append(run.decode(errors="replace").replace(SPACE, OWN_MARK))
-    return "".join(out)[1:].replace(SPACE, " ").replace(OWN_MARK, SPACE)
+    return b"".join(map(pieces.spelled.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +195,7 @@ def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(x), crc32(x.values.to_numpy().astype("<u4").tobytes()), decode_ids(x.as_py(), pieces) == (t.as_py() or "")) for t, x in zip(batch.column("text"), batch.column("ids"))]
+            rows = [(len(x), crc32(x.values.to_numpy().astype("<u4").tobytes()), decode_ids(x.values.to_pylist(), pieces) == (t.as_py() or "")) for t, x in zip(batch.column("text"), batch.column("ids"))]
             n, crc, same = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(crc, pa.int64()), pa.array(same, pa.bool_())], ["doc_id", "n_ids", "ids_crc32", "round_trip"])
 

@@ -14,7 +14,7 @@ def test_whole_table_decodes(spark, data_root):
 def test_chunks_and_odd_texts(spark):
     pieces = load_pieces(tokenizer_file("piece_bpe_32k.model"))
     rng = random.Random(2)
-    texts = [None, "", " ", "  a  b ", "▁x ▁", "日本 😀\n\t", "the international internationalization"]
+    texts = [None, "", " ", "  a  b ", "▁x ▁", "日本 😀\n\t", "\U0010ffff▁", "the international internationalization"]
     texts += ["".join(rng.choices(["the", "in", "tion", " ", "  ", "é", "▁", "😀", "a"], k=60)) for _ in range(20)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] * 2, "doc_id long, text string, row int")
     score = lambda ids: sum(pieces.known[pieces.texts[i]][1] if pieces.texts[i] else 0 for i in ids)
