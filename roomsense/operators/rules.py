@@ -116,38 +116,32 @@ def at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def _bucket(value: Column, low: Column, width: Column) -> Column:
-    return F.floor((value - low) / width).cast("long")
+def _bucket(value: Column, buckets: int) -> Column:
+    """The bucket of a value; what lies outside the edges belongs to the first or last one."""
+    place = (value - F.col("_low")) / F.col("_width")
+    return F.floor(F.greatest(F.lit(0.0), F.least(F.lit(buckets - 1.0), place))).cast("long")
 
 
 def _bucketed_band_join(values: DataFrame, bands: DataFrame, buckets: int) -> DataFrame:
-    """Exact range join without a broadcast, for very large band tables.
+    """Exact range join without a broadcast of the bands, for very large band tables.
 
-    Each metric's observed value range is cut into ``buckets`` equal
-    buckets. A value falls in one bucket; a band, clamped to the observed
-    range, covers a bounded run of buckets. Joining on ``(metric, bucket)``
-    and then testing ``lo < value < hi`` finds every match exactly once.
+    The span of each metric's finite bounds is cut into equal buckets. A
+    value falls in one of them and a band covers a run of them, so joining on
+    ``(metric, bucket)`` and then testing ``lo < value < hi`` finds every
+    match exactly once. The edges depend on the bands alone, which lets the
+    values be a stream.
     """
-    ranges = values.groupBy("metric").agg(F.min("value").alias("_vmin"), F.max("value").alias("_vmax"))
-    ranges = ranges.withColumn(
-        "_width",
-        F.when(F.col("_vmax") > F.col("_vmin"), (F.col("_vmax") - F.col("_vmin")) / buckets).otherwise(F.lit(1.0)),
+    finite = [F.when(F.abs(F.col(c)) < float("inf"), F.col(c)) for c in ("lo", "hi")]
+    spans = bands.groupBy("metric").agg(
+        F.coalesce(F.min(F.least(*finite)), F.lit(0.0)).alias("_low"),
+        F.coalesce(F.max(F.greatest(*finite)), F.lit(0.0)).alias("_high"),
     )
-    v = values.join(F.broadcast(ranges), "metric").withColumn(
-        "_bucket", _bucket(F.col("value"), F.col("_vmin"), F.col("_width"))
-    )
-    b = bands.join(F.broadcast(ranges), "metric")
-    b = b.where((F.col("lo") < F.col("_vmax")) & (F.col("hi") > F.col("_vmin")))
-    b = b.withColumn(
-        "_bucket",
-        F.explode(
-            F.sequence(
-                _bucket(F.greatest(F.col("lo"), F.col("_vmin")), F.col("_vmin"), F.col("_width")),
-                _bucket(F.least(F.col("hi"), F.col("_vmax")), F.col("_vmin"), F.col("_width")),
-            )
-        ),
-    ).drop("_vmin", "_vmax", "_width")
-    joined = v.drop("_vmin", "_vmax", "_width").join(b, ["metric", "_bucket"])
+    width = F.col("_high") / buckets - F.col("_low") / buckets
+    spans = spans.select("metric", "_low", F.when(width > 0, width).otherwise(F.lit(1.0)).alias("_width"))
+    covered = F.explode(F.sequence(_bucket(F.col("lo"), buckets), _bucket(F.col("hi"), buckets)))
+    v = values.join(F.broadcast(spans), "metric").withColumn("_bucket", _bucket(F.col("value"), buckets))
+    b = bands.join(F.broadcast(spans), "metric").withColumn("_bucket", covered)
+    joined = v.drop("_low", "_width").join(b.drop("_low", "_width"), ["metric", "_bucket"])
     return joined.where(strictly_inside(F.col("value"), F.col("lo"), F.col("hi"))).drop("_bucket")
 
 

@@ -59,6 +59,16 @@ def latest_attempt(spark: SparkSession, slot: str, committed_only: bool = True)
     return None
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name; if that is taken, both stay as they are."""
+    fs, to = _fs(spark, target)
+    if fs.exists(to):
+        return
+    fs.mkdirs(to.getParent())
+    if not fs.rename(_fs(spark, source)[1], to):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder; callers pass only folders they wrote in the same run."""
     fs, hpath = _fs(spark, path)

@@ -8,11 +8,11 @@ timestampType``. Two transports carry it:
   credential settings come from the caller and are never printed or logged.
   It needs the ``spark-sql-kafka-0-10`` package on the classpath.
 * :class:`TopicFolder` stores topics as Parquet under
-  ``<root>/topic=<name>/batch=<id>/attempt=<id>/``. Each batch write is a
-  new attempt and batch readers take the newest attempt of every
-  ``(topic, batch)``, so retrying a failed batch never yields a second copy
-  and nothing is overwritten. File streams over a folder see every attempt,
-  which makes them at least once, as Kafka is.
+  ``<root>/topic=<name>/batch=<id>/``. A batch is written to a hidden folder
+  and then renamed to its place, unless that is taken: a retried batch leaves
+  no second copy for batch or stream readers, and nothing is overwritten.
+  Batch ids come from a stream's checkpoint, so a stream that starts over
+  with a new checkpoint needs a new folder.
 
 Exported topic tables (one Parquet file or folder holding rows of several
 topics) are read with :func:`read_export` and :func:`read_export_stream`.
@@ -20,6 +20,7 @@ topics) are read with :func:`read_export` and :func:`read_export_stream`.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomsense.schemas import ENVELOPE_SCHEMA
-from roomsense.sources.attempts import child_folders, latest_attempt, new_attempt
+from roomsense.sources.attempts import child_folders, move_folder, remove_folder
 
 # Topic names used by the alerting jobs.
 READINGS_TOPIC = "bldg.sensor-readings"
@@ -50,7 +51,6 @@ FOLDER_SCHEMA = T.StructType(
         T.StructField("headers", HEADERS_TYPE),
         T.StructField("topic", T.StringType()),
         T.StructField("batch", T.LongType()),
-        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -108,29 +108,15 @@ def read_export_stream(
 
 @dataclass(frozen=True)
 class TopicFolder:
-    """Topics stored as Parquet folders, one subfolder per topic, batch and attempt."""
+    """Topics stored as Parquet folders, one subfolder per topic and batch."""
 
     root: str
 
-    def _latest_paths(self, spark: SparkSession, topics: str | Iterable[str] | None) -> list[str]:
-        wanted = None if topics is None else ({topics} if isinstance(topics, str) else set(topics))
-        paths = []
-        for topic, topic_path in child_folders(spark, self.root, "topic").items():
-            if wanted is not None and topic not in wanted:
-                continue
-            for batch_path in child_folders(spark, topic_path, "batch").values():
-                latest = latest_attempt(spark, batch_path, committed_only=False)
-                if latest is not None:
-                    paths.append(latest)
-        return sorted(paths)
-
     def read(self, spark: SparkSession, topics: str | Iterable[str] | None = None) -> DataFrame:
-        """Every record of the topics, each batch once (its newest attempt)."""
-        paths = self._latest_paths(spark, topics)
-        if not paths:
+        """Every record of the topics."""
+        if not child_folders(spark, self.root, "topic"):
             return spark.createDataFrame([], FOLDER_SCHEMA)
-        df = spark.read.schema(FOLDER_SCHEMA).option("basePath", self.root).parquet(*paths)
-        return _topic_filter(df, topics)
+        return _topic_filter(spark.read.schema(FOLDER_SCHEMA).parquet(self.root), topics)
 
     def read_stream(
         self,
@@ -143,12 +129,15 @@ class TopicFolder:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return _topic_filter(reader.parquet(self.root), topics)
 
-    def _append(self, out: DataFrame, batch_id: int, max_records_per_file: int | None) -> None:
-        out = out.withColumn("batch", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(new_attempt()))
-        writer = out.write.mode("append").partitionBy("topic", "batch", "attempt")
+    def _write_once(self, out: DataFrame, batch_id: int, max_records_per_file: int | None) -> None:
+        spark, hidden = out.sparkSession, f"{self.root}/_batch-{uuid.uuid4().hex[:12]}"
+        writer = out.write.partitionBy("topic")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-        writer.parquet(self.root)
+        writer.parquet(hidden)
+        for name, written in child_folders(spark, hidden, "topic").items():
+            move_folder(spark, written, f"{self.root}/topic={name}/batch={int(batch_id)}")
+        remove_folder(spark, hidden)
 
     def write_batch(
         self,
@@ -163,7 +152,7 @@ class TopicFolder:
         names, so one pass feeds several topics. Partition, offset and record
         time are assigned here, as a broker would.
         """
-        self._append(stamp_records(records, batch_id, topic), batch_id, max_records_per_file)
+        self._write_once(stamp_records(records, batch_id, topic), batch_id, max_records_per_file)
 
     def mirror_batch(self, records: DataFrame, batch_id: int, max_records_per_file: int | None = None) -> None:
         """Copy records in the broker layout as they are, positions and times kept.
@@ -176,7 +165,7 @@ class TopicFolder:
             F.lit(None).cast(HEADERS_TYPE).alias("headers"),
             "topic",
         )
-        self._append(out, batch_id, max_records_per_file)
+        self._write_once(out, batch_id, max_records_per_file)
 
 
 def stamp_records(records: DataFrame, batch_id: int, topic: str | None = None) -> DataFrame:

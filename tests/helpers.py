@@ -36,12 +36,12 @@ def rules(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, RULE_TEXT_SCHEMA)
 
 
-# Four basic rules: too dry, too wet, too cold and too hot.
+# Made-up rules: one for each end of both comfort ranges.
 BASIC_RULES = [
-    (1, "0", "40", "-999", "-999", "101", "It's too dry"),
-    (2, "60", "100", "-999", "-999", "102", "It's too wet"),
-    (3, "-999", "-999", "-300", "30", "103", "It's too cold"),
-    (4, "-999", "-999", "40", "300", "104", "It's too hot"),
+    (1, "5", "38", "-999", "-999", "311", "Air below comfort range"),
+    (2, "62", "98", "-999", "-999", "312", "Air above comfort range"),
+    (3, "-999", "-999", "-80", "28", "321", "Room below comfort range"),
+    (4, "-999", "-999", "41", "180", "322", "Room above comfort range"),
 ]
 
 

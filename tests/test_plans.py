@@ -42,7 +42,7 @@ def test_partial_aggregation_before_shuffle(spark, data_root):
 
 def test_large_band_tables_are_not_broadcast(spark):
     stats = spark.createDataFrame(
-        [("2024-01-01 12:00:00", "2024-01-01 12:01:00", 41.0, 50.0)],
+        [("2024-01-01 12:00:00", "2024-01-01 12:01:00", 43.0, 50.0)],
         "window_start string, window_end string, t_avg double, h_avg double",
     )
     joined = match_bands(stats, rule_bands(rules(spark, BASIC_RULES)), max_broadcast_bands=1)

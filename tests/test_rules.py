@@ -23,13 +23,13 @@ def _stats(spark, pairs):
 EDGE_CASES = [
     # t_avg, h_avg, extra rules, codes fired
     (35.0, 50.0, [], []),
-    (30.0, 40.0, [], []),
-    (40.0, 60.0, [], []),
-    (35.0, 0.0, [], []),
-    (35.0, 100.0, [], []),
-    (29.5, 39.5, [], ["101", "103"]),
-    (40.5, 60.5, [], ["102", "104"]),
-    (None, 70.0, [], ["102"]),
+    (28.0, 38.0, [], []),
+    (41.0, 62.0, [], []),
+    (35.0, 5.0, [], []),
+    (35.0, 98.0, [], []),
+    (27.5, 37.5, [], ["311", "321"]),
+    (41.5, 62.5, [], ["312", "322"]),
+    (None, 70.0, [], ["312"]),
     (-999.0, -999.0, [], []),
     (35.0, 50.0, [(5, "45", "55", "32", "38", "105", "both bands")], ["105", "105"]),
     (-500.0, 50.0, [(6, "-999", "-999", "-999", "-300", "106", "minus 999 is a number")], ["106"]),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from helpers import BASIC_RULES, multiset, reading_json, records, rules
 from roomsense.operators.readings import usable_readings
-from roomsense.operators.rules import rule_alerts
+from roomsense.operators.rules import match_bands, rule_alerts, rule_bands
 from roomsense.operators.windows import window_averages
 from roomsense.sources.topics import READINGS_TOPIC, TopicFolder
 from roomsense.streaming.reading_alerts import ReadingAlertJob, alerts_from_records, reading_alert_rows
@@ -29,12 +29,12 @@ GOLDEN_BATCHES = [
     [("12:00:10", 26, 20), ("12:01:45", 21, 50)],
     [("12:05:00", 35, 50)],
 ]
-A = {("11:59:30", "104"), ("12:00:00", "104"), ("12:00:30", "102"), ("12:00:30", "104")}
-B = {("11:59:30", "101"), ("12:00:30", "102"), ("12:00:30", "104"), ("12:01:00", "103")}
+A = {("11:59:30", "322"), ("12:00:00", "322"), ("12:00:30", "312"), ("12:00:30", "322")}
+B = {("11:59:30", "311"), ("12:00:30", "312"), ("12:00:30", "322"), ("12:01:00", "321")}
 EXPECTED = {
     "complete": [A, A, A, B, B],
-    "update": [A, set(), set(), {("12:01:00", "103")}, set()],
-    "append": [set(), set(), A, {("12:01:00", "103")}, set()],
+    "update": [A, set(), set(), {("12:01:00", "321")}, set()],
+    "append": [set(), set(), A, {("12:01:00", "321")}, set()],
 }
 
 
@@ -179,6 +179,24 @@ def test_topic_folder_retry_writes_once(spark, tmp_path):
     folder.write_batch(rows, 0, topic="alerts")
     back = folder.read(spark, "alerts").select("key", "value", "topic").collect()
     assert multiset(back) == multiset([(b"k", b"v", "alerts"), (None, b"w", "alerts"), (None, None, "alerts")])
+    folder.write_batch(rows, 1, topic="alerts")
+    stream = folder.read_stream(spark, "alerts").writeStream.format("memory").queryName("retried").trigger(availableNow=True)
+    stream.option("checkpointLocation", _fresh(tmp_path, "checkpoint")).start().awaitTermination()
+    assert spark.table("retried").count() == folder.read(spark, "alerts").count() == 6
+
+
+@pytest.mark.parametrize("mode", ["complete", "update", "append"])
+def test_large_rule_tables_match_in_streams(spark, tmp_path, mode):
+    source = TopicFolder(_fresh(tmp_path, "source"))
+    _stage(spark, source, [[("12:00:05", 42, 50), ("12:00:35", 44, 70)], [("12:05:00", 35, 50)]])
+    bands = rule_bands(rules(spark, BASIC_RULES))
+    averages = window_averages(usable_readings(source.read_stream(spark, READINGS_TOPIC)).withWatermark("event_time", "10 seconds"))
+    matched = match_bands(averages, bands, max_broadcast_bands=-1).select("window_start", "rule_id", "value")
+    stream = matched.writeStream.outputMode(mode).trigger(availableNow=True).option("checkpointLocation", _fresh(tmp_path, "checkpoint"))
+    got = []
+    stream.foreachBatch(lambda df, _: got.extend(df.collect())).start().awaitTermination()
+    batch = match_bands(window_averages(usable_readings(source.read(spark, READINGS_TOPIC))), bands)
+    assert multiset(got) == multiset(batch.select("window_start", "rule_id", "value").collect()) and len(got) == 4
 
 
 def test_route_writes_each_row_to_its_topic(spark, tmp_path):
