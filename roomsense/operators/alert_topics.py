@@ -68,6 +68,14 @@ def reading_value(alert: str = "alert"):
     )
 
 
+def alert_text():
+    """The string field ``alert``; other JSON values, which the parser turns into text, are null."""
+    text = F.col("_j.alert")
+    maybe_other = text.rlike(r"\A(?:[-\d\[{]|(?:true|false)\z)")
+    value = F.try_variant_get(F.try_parse_json("_text"), "$.alert", "variant")
+    return F.when(~maybe_other | (F.schema_of_variant(value) == "STRING"), text)
+
+
 def parse_reading_alerts(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-reading alert records as building, kind, text and quoted value."""
     parsed = _parse_objects(records, READING_ALERT_JSON_SCHEMA)
@@ -81,7 +89,7 @@ def parse_reading_alerts(records: DataFrame, keep: tuple[str, ...] = ()) -> Data
         *keep,
         kind.alias("kind"),
         F.col("_j.building_id").alias("building_id"),
-        F.col("_j.alert").alias("alert"),
+        alert_text().alias("alert"),
     ).withColumn("reading_value", reading_value("alert"))
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import records
 from roomsense.functions.numbers import bound_value
 from roomsense.functions.readings import parse_reading, reading_is_object
 from roomsense.functions.text import is_json_object
 from roomsense.functions.times import wire_text
-from roomsense.operators.alert_topics import reading_value
+from roomsense.operators.alert_topics import parse_reading_alerts, reading_value
 from roomsense.sources.topics import TopicFolder
 from roomsense.streaming.windowed import WindowedAlertJob
 
@@ -33,6 +34,13 @@ def test_exact_forms(spark):
     assert spark.range(1).select(parse_reading(F.lit('{"temperature":"NaN","humidity":1.5}'), True).alias("r")).first().r.temperature is None
 
 
+def test_only_string_alerts(spark):
+    alerts = ['"5"', "5", "true", '"true"', '{"a":1}', "[1]", "null", '"-"', '"[x]"', '"Humidity out of range: 81%"']
+    rows = parse_reading_alerts(records(spark, [f'{{"building_id":1,"alert":{a}}}' for a in alerts])).orderBy("offset").collect()
+    assert [r.alert for r in rows] == ["5", None, None, "true", None, None, None, "-", "[x]", "Humidity out of range: 81%"]
+    assert rows[-1].reading_value == 81.0
+
+
 def test_positions_differ_between_batches(spark, tmp_path):
     folder = TopicFolder(str(tmp_path / "topics"))
     for batch in range(3):
