@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -26,8 +27,10 @@ from roomsense.sources.tables import read_table
 
 #: What models write for a space.
 SPACE = "▁"
-WORD = re.compile(" *[^ ]+| +")
+WORD = re.compile(" *[^ \\n]+| +|\\n")
 CACHED = 300_000
+#: Words of more characters are encoded one by one.
+SHORT_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -35,11 +38,17 @@ class Pieces:
     """``known`` maps a piece to its id and score; characters outside it become their UTF-8 bytes, from ``first_byte`` on.
 
     ``prefixes`` has every beginning of a piece, with id and score where it is itself one, else with nothing.
+    The same beginnings are numbered from 1 on: ``steps`` has ``beginning << 21 | next character`` in order (0 is the
+    empty one), ``reached`` the beginning that each leads to, ``ids`` (-1 if it is no piece) and ``scores`` its values.
     ``spelled`` has the UTF-8 bytes that each id stands for.
     """
 
     known: dict[str, tuple[int, float]]
     prefixes: dict[str, tuple[int, float] | tuple[()]]
+    steps: np.ndarray
+    reached: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
     texts: list[str]
     spelled: list[bytes]
     first_byte: int
@@ -59,9 +68,13 @@ def load_pieces(path: str) -> Pieces:
     lowest = min(score for _, score in known.values())
     first_byte = next(i for i in range(size) if model.is_byte(i))
     prefixes = {piece[:n]: () for piece in known for n in range(1, len(piece))} | known
+    number = {text: i for i, text in enumerate(prefixes, 1)}
+    steps = np.array([number.get(text[:-1], 0) << 21 | ord(text[-1]) for text in prefixes])
+    order = np.argsort(steps)
+    ids, scores = (np.array([none, *(value[i] if value else none for value in prefixes.values())]) for i, none in enumerate((-1, 0.0)))
     spelled = [text.encode() for text in texts]
     spelled[first_byte : first_byte + 256] = [bytes([b]) for b in range(256)]
-    return Pieces(known, prefixes, texts, spelled, first_byte, max(map(len, known)), lowest - 10)
+    return Pieces(known, prefixes, steps[order], order + 1, ids, scores, texts, spelled, first_byte, max(map(len, known)), lowest - 10)
 
 
 def _led(text: str | None) -> str:
@@ -91,6 +104,53 @@ def best_ids(text: str, pieces: Pieces, start: int = 0, end: int | None = None)
     return [i for part in reversed(parts) for i in part]
 
 
+def best_word_ids(words: list[str], pieces: Pieces) -> list[list[int]]:
+    """``best_ids`` of every word, found for all short words at once, one character of each word at a time."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    word = np.repeat(np.arange(len(words)), lengths)
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(len(codes)) - first[word]
+    single = lengths > SHORT_WORD
+    at, reached, found = np.flatnonzero(~single[word]), np.zeros(1, np.int64), []
+    for size in range(1, pieces.longest + 1):
+        step = reached << 21 | codes[at + size - 1]
+        slot = np.minimum(np.searchsorted(pieces.steps, step), len(pieces.steps) - 1)
+        hit = pieces.steps[slot] == step
+        start, reached = at[hit], pieces.reached[slot[hit]]
+        piece = pieces.ids[reached] >= 0
+        if size == 1:
+            single[word[at[~hit]]] = single[word[start[~piece]]] = True
+        found.append((start[piece], np.full(piece.sum(), size), reached[piece]))
+        more = place[start] + size < lengths[word[start]]
+        at, reached = start[more], reached[more]
+    start, size, reached = map(np.concatenate, zip(*found))
+    order = np.argsort(place[start].astype(np.uint8), kind="stable")
+    start, size, reached = start[order], size[order], reached[order]
+    begin, score = start + word[start], pieces.scores[reached]
+    end = begin + size
+    best, back = np.full(len(codes) + len(words), -np.inf), np.zeros(len(codes) + len(words), np.int64)
+    best[first + np.arange(len(words))] = 0
+    bounds = np.cumsum(np.bincount(place[start], minlength=1)).tolist()
+    for a, b in zip([0, *bounds], bounds):
+        reach, total = end[a:b], best[begin[a:b]] + score[a:b]
+        better = total > best[reach]
+        best[reach[better]], back[reach[better]] = total[better], np.flatnonzero(better) + a
+    open_words, parts = np.flatnonzero(~single & (lengths > 0)), []
+    left = lengths[open_words]
+    while len(open_words):
+        last = back[first[open_words] + open_words + left]
+        parts.append((open_words, pieces.ids[reached[last]]))
+        left = left - size[last]
+        open_words, left = open_words[left > 0], left[left > 0]
+    if parts:
+        owner, ids = map(np.concatenate, zip(*reversed(parts)))
+        ids, ends = ids[np.argsort(owner, kind="stable")].tolist(), np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
+    else:
+        ids, ends = [], [0] * len(words)
+    return [best_ids(text, pieces) if alone else ids[a:b] for text, alone, a, b in zip(words, single.tolist(), [0, *ends], ends)]
+
+
 def crossing_scores(text: str, length: int, pieces: Pieces) -> np.ndarray:
     """``[a, b]``: the best score from character ``a`` to character ``length + b`` of ``text``, with no end in between.
 
@@ -131,23 +191,20 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, chunk: int = 200_000) -> Da
     more than ``chunk`` characters are encoded in parallel, with a sequence of the same score as in one piece.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    splits = not any(" " in piece.lstrip(" ") for piece in pieces.known)
+    splits = not any(" " in piece.lstrip(" ") or "\n" in piece for piece in pieces.known)
     schema = "doc_id long, text string, ids array<int>"
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, list[int]] = {}
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
-                rows, found = batch.slice(first, 200), []
-                for text in rows.column("text").to_pylist():
-                    ids: list[int] = []
-                    for word in WORD.findall(_led(text)) if splits else [_led(text)]:
-                        if (known := seen.get(word)) is None:
-                            if len(seen) >= CACHED:
-                                seen.clear()
-                            known = seen[word] = best_ids(word, pieces)
-                        ids += known
-                    found.append(np.array(ids, np.int32))
+                rows = batch.slice(first, 200)
+                texts = [WORD.findall(_led(text)) if splits else [_led(text)] for text in rows.column("text").to_pylist()]
+                if len(seen) >= CACHED:
+                    seen.clear()
+                unseen = list({word for text in texts for word in text if word not in seen})
+                seen.update(zip(unseen, best_word_ids(unseen, pieces)))
+                found = [np.fromiter(chain.from_iterable(map(seen.__getitem__, text)), np.int32) for text in texts]
                 ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
                 yield pa.record_batch([*rows.columns, pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))], ["doc_id", "text", "ids"])
 

@@ -2,7 +2,7 @@
 
 import random
 
-from roomsense.llm.piece_encoding import decode_ids, encode_texts, encoding_report, load_pieces
+from roomsense.llm.piece_encoding import best_ids, best_word_ids, decode_ids, encode_texts, encoding_report, load_pieces
 from roomsense.llm.tokens import tokenizer_file
 
 
@@ -25,3 +25,11 @@ def test_chunks_and_odd_texts(spark):
         assert decode_ids(r.ids, pieces) == decode_ids(whole[r.doc_id], pieces) == (r.text or "")
         assert score(r.ids) == score(whole[r.doc_id])
     assert encode_texts(docs.limit(0), pieces).count() == 0
+
+
+def test_many_words_at_once_like_each_alone():
+    pieces = load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    rng = random.Random(5)
+    words = ["", " ", "the", "😀", "\n"] + ["".join(rng.choices([" the", "in", "tion", "é", "▁", "😀", "a", "ß", "日"], k=rng.randint(1, 40))) for _ in range(400)]
+    assert best_word_ids(words, pieces) == [best_ids(word, pieces) for word in words]
+    assert best_word_ids([], pieces) == []
