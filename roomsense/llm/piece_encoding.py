@@ -9,7 +9,7 @@ chunk is traced back on its own.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
@@ -40,7 +40,7 @@ class Pieces:
     ``prefixes`` has every beginning of a piece, with id and score where it is itself one, else with nothing.
     The same beginnings are numbered from 1 on: ``steps`` has ``beginning << 21 | next character`` in order (0 is the
     empty one), ``reached`` the beginning that each leads to, ``ids`` (-1 if it is no piece) and ``scores`` its values.
-    ``spelled`` has the UTF-8 bytes that each id stands for.
+    ``spelled`` has the UTF-8 bytes that the ids stand for, one after the other; those of id i start at ``spelled_at[i]``.
     """
 
     known: dict[str, tuple[int, float]]
@@ -50,7 +50,8 @@ class Pieces:
     ids: np.ndarray
     scores: np.ndarray
     texts: list[str]
-    spelled: list[bytes]
+    spelled: np.ndarray
+    spelled_at: np.ndarray
     first_byte: int
     longest: int
     unknown: float
@@ -74,7 +75,7 @@ def load_pieces(path: str) -> Pieces:
     ids, scores = (np.array([none, *(value[i] if value else none for value in prefixes.values())]) for i, none in enumerate((-1, 0.0)))
     spelled = [text.encode() for text in texts]
     spelled[first_byte : first_byte + 256] = [bytes([b]) for b in range(256)]
-    return Pieces(known, prefixes, steps[order], order + 1, ids, scores, texts, spelled, first_byte, max(map(len, known)), lowest - 10)
+    return Pieces(known, prefixes, np.append(steps[order], 1 << 62), np.append(order + 1, 0), ids, scores, texts, np.frombuffer(b"".join(spelled), np.uint8), np.cumsum([0, *map(len, spelled)]), first_byte, max(map(len, known)), lowest - 10)
 
 
 def _led(text: str | None) -> str:
@@ -104,51 +105,52 @@ def best_ids(text: str, pieces: Pieces, start: int = 0, end: int | None = None)
     return [i for part in reversed(parts) for i in part]
 
 
-def best_word_ids(words: list[str], pieces: Pieces) -> list[list[int]]:
-    """``best_ids`` of every word, found for all short words at once, one character of each word at a time."""
+def best_word_ids(words: list[str], pieces: Pieces) -> list[bytes]:
+    """``best_ids`` of every word as 32-bit integers, found for all short words at once, one character of each at a time."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-    word = np.repeat(np.arange(len(words)), lengths)
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(len(codes)) - first[word]
-    single = lengths > SHORT_WORD
-    at, reached, found = np.flatnonzero(~single[word]), np.zeros(1, np.int64), []
+    codes = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+    after = np.cumsum(lengths + 1) - 1
+    first = after - lengths
+    alone = lengths > SHORT_WORD
+    inside = np.repeat(~alone, lengths + 1)
+    inside[after] = False
+    at, reached, found = np.flatnonzero(inside), 0, []
     for size in range(1, pieces.longest + 1):
         step = reached << 21 | codes[at + size - 1]
-        slot = np.minimum(np.searchsorted(pieces.steps, step), len(pieces.steps) - 1)
+        slot = np.searchsorted(pieces.steps, step)
         hit = pieces.steps[slot] == step
-        start, reached = at[hit], pieces.reached[slot[hit]]
+        begun, reached = at[hit], pieces.reached[slot[hit]]
         piece = pieces.ids[reached] >= 0
         if size == 1:
-            single[word[at[~hit]]] = single[word[start[~piece]]] = True
-        found.append((start[piece], np.full(piece.sum(), size), reached[piece]))
-        more = place[start] + size < lengths[word[start]]
-        at, reached = start[more], reached[more]
-    start, size, reached = map(np.concatenate, zip(*found))
-    order = np.argsort(place[start].astype(np.uint8), kind="stable")
-    start, size, reached = start[order], size[order], reached[order]
-    begin, score = start + word[start], pieces.scores[reached]
-    end = begin + size
-    best, back = np.full(len(codes) + len(words), -np.inf), np.zeros(len(codes) + len(words), np.int64)
-    best[first + np.arange(len(words))] = 0
-    bounds = np.cumsum(np.bincount(place[start], minlength=1)).tolist()
+            alone[np.searchsorted(after, np.concatenate([at[~hit], begun[~piece]]))] = True
+        at = begun
+        found.append((at[piece], at[piece] + size, reached[piece]))
+    start, end, reached = map(np.concatenate, zip(*found))
+    place = start - np.repeat(first, lengths + 1)[start]
+    order = np.argsort(place.astype(np.uint8), kind="stable")
+    start, end, reached = start[order], end[order], reached[order]
+    scores = pieces.scores[reached]
+    best, back = np.full(len(codes), -np.inf), np.zeros(len(codes), np.int64)
+    best[first] = 0
+    bounds = np.cumsum(np.bincount(place)).tolist()
     for a, b in zip([0, *bounds], bounds):
-        reach, total = end[a:b], best[begin[a:b]] + score[a:b]
-        better = total > best[reach]
-        best[reach[better]], back[reach[better]] = total[better], np.flatnonzero(better) + a
-    open_words, parts = np.flatnonzero(~single & (lengths > 0)), []
-    left = lengths[open_words]
-    while len(open_words):
-        last = back[first[open_words] + open_words + left]
-        parts.append((open_words, pieces.ids[reached[last]]))
-        left = left - size[last]
-        open_words, left = open_words[left > 0], left[left > 0]
-    if parts:
-        owner, ids = map(np.concatenate, zip(*reversed(parts)))
-        ids, ends = ids[np.argsort(owner, kind="stable")].tolist(), np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
-    else:
-        ids, ends = [], [0] * len(words)
-    return [best_ids(text, pieces) if alone else ids[a:b] for text, alone, a, b in zip(words, single.tolist(), [0, *ends], ends)]
+        total = best[start[a:b]] + scores[a:b]
+        better = np.flatnonzero(total > best[end[a:b]])
+        best[end[a:b][better]], back[end[a:b][better]] = total[better], better + a
+    owner, counts, parts = np.flatnonzero(~alone & (lengths > 0)), np.zeros(len(words), np.int64), []
+    reach = after[owner]
+    while len(owner):
+        last = back[reach]
+        parts.append((owner, pieces.ids[reached[last]]))
+        counts[owner] += 1
+        going = start[last] > first[owner]
+        owner, reach = owner[going], start[last][going]
+    ends = np.cumsum(counts)
+    ids = np.zeros(counts.sum(), "<i4")
+    for i, (owner, part) in enumerate(parts, 1):
+        ids[ends[owner] - i] = part
+    data, ends = ids.tobytes(), (4 * ends).tolist()
+    return [np.array(best_ids(word, pieces), "<i4").tobytes() if one else data[a:b] for word, one, a, b in zip(words, alone.tolist(), [0, *ends], ends)]
 
 
 def crossing_scores(text: str, length: int, pieces: Pieces) -> np.ndarray:
@@ -195,18 +197,18 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, chunk: int = 200_000) -> Da
     schema = "doc_id long, text string, ids array<int>"
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, list[int]] = {}
+        seen: dict[str, bytes] = {}
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 rows = batch.slice(first, 200)
                 texts = [WORD.findall(_led(text)) if splits else [_led(text)] for text in rows.column("text").to_pylist()]
                 if len(seen) >= CACHED:
                     seen.clear()
-                unseen = list({word for text in texts for word in text if word not in seen})
+                unseen = list(set(chain.from_iterable(texts)).difference(seen))
                 seen.update(zip(unseen, best_word_ids(unseen, pieces)))
-                found = [np.fromiter(chain.from_iterable(map(seen.__getitem__, text)), np.int32) for text in texts]
-                ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-                yield pa.record_batch([*rows.columns, pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))], ["doc_id", "text", "ids"])
+                found = [b"".join(map(seen.__getitem__, text)) for text in texts]
+                ends = pa.array(np.cumsum([0, *map(len, found)]) // 4, pa.int32())
+                yield pa.record_batch([*rows.columns, pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), "<i4")))], ["doc_id", "text", "ids"])
 
     short = docs.where(F.coalesce(F.char_length("text"), F.lit(0)) <= chunk).mapInArrow(encode, schema)
     giant = stored(docs.where(F.char_length("text") > chunk).withColumn("row", F.monotonically_increasing_id()), "giant-texts")
@@ -241,9 +243,12 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, chunk: int = 200_000) -> Da
     return short.union(giant.join(joined, "row").select("doc_id", "text", "ids"))
 
 
-def decode_ids(ids: Iterable[int], pieces: Pieces) -> str:
+def decode_ids(ids: Sequence[int] | np.ndarray, pieces: Pieces) -> str:
     """The text whose ids these are."""
-    return b"".join(map(pieces.spelled.__getitem__, ids)).decode(errors="replace")[1:]
+    ids = np.asarray(ids, np.int64)
+    first, lengths = pieces.spelled_at[ids], np.diff(pieces.spelled_at)[ids]
+    places = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+    return pieces.spelled[places].tobytes().decode(errors="replace")[1:]
 
 
 def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +257,7 @@ def encoding_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(x), crc32(x.values.to_numpy().astype("<u4").tobytes()), decode_ids(x.values.to_pylist(), pieces) == (t.as_py() or "")) for t, x in zip(batch.column("text"), batch.column("ids"))]
+            rows = [(len(x), crc32(x.values.to_numpy().astype("<u4").tobytes()), decode_ids(x.values.to_numpy(), pieces) == (t.as_py() or "")) for t, x in zip(batch.column("text"), batch.column("ids"))]
             n, crc, same = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(crc, pa.int64()), pa.array(same, pa.bool_())], ["doc_id", "n_ids", "ids_crc32", "round_trip"])
 

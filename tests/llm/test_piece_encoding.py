@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from roomsense.llm.piece_encoding import best_ids, best_word_ids, decode_ids, encode_texts, encoding_report, load_pieces
 from roomsense.llm.tokens import tokenizer_file
 
@@ -31,5 +33,5 @@ def test_many_words_at_once_like_each_alone():
     pieces = load_pieces(tokenizer_file("piece_bpe_32k.model"))
     rng = random.Random(5)
     words = ["", " ", "the", "😀", "\n"] + ["".join(rng.choices([" the", "in", "tion", "é", "▁", "😀", "a", "ß", "日"], k=rng.randint(1, 40))) for _ in range(400)]
-    assert best_word_ids(words, pieces) == [best_ids(word, pieces) for word in words]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in best_word_ids(words, pieces)] == [best_ids(word, pieces) for word in words]
     assert best_word_ids([], pieces) == []
