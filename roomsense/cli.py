@@ -12,6 +12,10 @@ Examples::
         --sink-folder /data/alert-topics --checkpoint /data/ckpt/reading \\
         --output /data/quarantine --available-now
 
+    python -m roomsense.cli read-alerts --source-folder /data/alert-topics \\
+        --source-topic bldg.window-alerts --checkpoint /data/ckpt/reader \\
+        --output /data/alerts-read --console-rows 20
+
 Credentials are passed as ``--kafka-setting key=value`` pairs (or read from a
 file with ``--kafka-settings-file``) and are never printed.
 """
@@ -33,6 +37,7 @@ from roomsense.sources.topics import (
     KafkaTopics,
     TopicFolder,
 )
+from roomsense.streaming.alert_reader import AlertReaderJob
 from roomsense.streaming.reading_alerts import ReadingAlertJob
 from roomsense.streaming.runner import run_to_end, run_until_stopped
 from roomsense.streaming.windowed import WindowedAlertJob
@@ -54,17 +59,17 @@ def _settings(pairs: list[str], path: str | None) -> dict[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="roomsense", description="Run a sensor alert stream.")
-    p.add_argument("job", choices=["windowed-alerts", "reading-alerts"])
+    p.add_argument("job", choices=["windowed-alerts", "reading-alerts", "read-alerts"])
     p.add_argument("--kafka", help="bootstrap servers; topics are read from and written to Kafka")
     p.add_argument("--kafka-setting", action="append", default=[], help="client setting key=value")
     p.add_argument("--kafka-settings-file", help="file of key=value client settings")
-    p.add_argument("--source-folder", help="folder-backed readings topic (instead of Kafka)")
+    p.add_argument("--source-folder", help="folder-backed source topic (instead of Kafka)")
     p.add_argument("--sink-folder", help="folder for the alert topics (instead of Kafka)")
-    p.add_argument("--source-topic", default=READINGS_TOPIC)
+    p.add_argument("--source-topic", help="default: the readings topic, or the window alert topic for read-alerts")
     p.add_argument("--alert-topic", default=WINDOW_ALERTS_TOPIC)
     p.add_argument("--rules", help="rule file (CSV with header) for windowed alerts")
     p.add_argument("--checkpoint", required=True, help="shared folder for offsets and state")
-    p.add_argument("--output", required=True, help="folder for batch output or quarantined records")
+    p.add_argument("--output", required=True, help="folder for batch output, alerts read or quarantined records")
     p.add_argument("--mode", default="complete", choices=["complete", "update", "append"])
     p.add_argument("--window-seconds", type=int, default=DURATION_SECONDS, help="length of the averaged windows")
     p.add_argument("--slide-seconds", type=int, default=SLIDE_SECONDS, help="time between window starts")
@@ -95,15 +100,16 @@ def main(argv: list[str] | None = None) -> None:
         )
     if args.state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(args.state_partitions))
+    topic = args.source_topic or (args.alert_topic if args.job == "read-alerts" else READINGS_TOPIC)
     if args.kafka:
         kafka = KafkaTopics(KafkaConnection(args.kafka, _settings(args.kafka_setting, args.kafka_settings_file)))
-        source = kafka.read_stream(spark, args.source_topic, max_per_batch=args.max_per_batch)
+        source = kafka.read_stream(spark, topic, max_per_batch=args.max_per_batch)
         sink = kafka
     else:
-        if not (args.source_folder and args.sink_folder):
-            raise SystemExit("give --kafka, or both --source-folder and --sink-folder")
-        source = TopicFolder(args.source_folder).read_stream(spark, args.source_topic)
-        sink = TopicFolder(args.sink_folder)
+        if not args.source_folder or not (args.sink_folder or args.job == "read-alerts"):
+            raise SystemExit("give --kafka, or --source-folder and, to send alerts, --sink-folder")
+        source = TopicFolder(args.source_folder).read_stream(spark, topic)
+        sink = TopicFolder(args.sink_folder or args.source_folder)
     if args.job == "windowed-alerts":
         if not args.rules:
             raise SystemExit("windowed-alerts needs --rules")
@@ -128,6 +134,14 @@ def main(argv: list[str] | None = None) -> None:
             trigger_seconds=args.trigger_seconds,
             available_now=args.available_now,
         )
+    elif args.job == "read-alerts":
+        job = AlertReaderJob(
+            args.output,
+            checkpoint=args.checkpoint,
+            console_rows=args.console_rows,
+            trigger_seconds=args.trigger_seconds,
+            available_now=args.available_now,
+        )
     else:
         job = ReadingAlertJob(
             sink,

@@ -24,3 +24,5 @@ def test_cli_runs_both_jobs(spark, tmp_path):
     assert window_keys and all(k.count("/") == 2 for k in window_keys)
     assert sink.read(spark, TEMPERATURE_ALERTS_TOPIC).count() == 2
     assert source.read(spark, READINGS_TOPIC).count() == 2
+    main(["read-alerts", "--source-folder", sink.root, "--checkpoint", str(tmp_path / "c3"), "--output", str(tmp_path / "o3"), "--available-now"])
+    assert spark.read.parquet(str(tmp_path / "o3")).where("decodable").count() == len(window_keys)

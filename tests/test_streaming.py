@@ -13,7 +13,8 @@ from helpers import BASIC_RULES, multiset, reading_json, records, rules
 from roomsense.operators.readings import usable_readings
 from roomsense.operators.rules import match_bands, rule_alerts, rule_bands
 from roomsense.operators.windows import window_averages
-from roomsense.sources.topics import READINGS_TOPIC, TopicFolder
+from roomsense.sources.topics import READINGS_TOPIC, TEMPERATURE_ALERTS_TOPIC, TopicFolder
+from roomsense.streaming.alert_reader import AlertReaderJob
 from roomsense.streaming.reading_alerts import ReadingAlertJob, alerts_from_records, reading_alert_rows
 from roomsense.streaming.replay import ReplayJob
 from roomsense.streaming.runner import run_to_end
@@ -39,11 +40,13 @@ EXPECTED = {
 
 
 def _stage(spark, folder: TopicFolder, batches, first_batch: int = 0):
-    """One file per batch, written in order so file times increase."""
-    offset = 0
+    """One file per batch, written in order so file times increase; the broker's clock shows the latest reading so far."""
+    offset, broker = 0, ""
     for i, batch in enumerate(batches, start=first_batch):
         values = [reading_json(1, f"2024-01-01 {t}", temp, hum) for t, temp, hum in batch]
-        df = records(spark, values).withColumn("offset", F.col("offset") + offset).coalesce(1)
+        broker = max(broker, *(t for t, _, _ in batch))
+        df = records(spark, values, start=dt.datetime.fromisoformat(f"2024-01-01 {broker}+00:00"))
+        df = df.withColumn("offset", F.col("offset") + offset).coalesce(1)
         folder.mirror_batch(df, i)
         offset += len(values)
         time.sleep(1.1)
@@ -250,3 +253,35 @@ def test_complete_mode_log_keeps_recent_batches(spark, tmp_path):
     assert job.log.batch_ids(spark) == [3, 4]
     final = {(r.window_start.strftime("%H:%M:%S"), r.code) for r in job.final_alerts(spark).collect()}
     assert final == B
+
+
+@pytest.mark.parametrize("mode", ["update", "append"])
+def test_fast_sensor_clock_drops_no_reading_in_time(spark, tmp_path, mode):
+    source = TopicFolder(_fresh(tmp_path, "source"))
+    batches = [("12:00:05", "12:00:05", 42), ("12:00:06", "12:10:06", 20), ("12:00:08", "12:00:07", 46), ("12:20:00", "12:20:00", 20), ("12:20:01", "12:20:01", 20)]
+    for i, (broker, event, temperature) in enumerate(batches):
+        start = dt.datetime.fromisoformat(f"2024-01-01 {broker}+00:00")
+        source.mirror_batch(records(spark, [reading_json(1, f"2024-01-01 {event}", temperature, 50)], start=start).coalesce(1), i)
+        time.sleep(1.1)
+    job = WindowedAlertJob(
+        rules_text=rules(spark, BASIC_RULES),
+        alert_topics=TopicFolder(_fresh(tmp_path, "topics")),
+        output_root=_fresh(tmp_path, "batches"),
+        checkpoint=_fresh(tmp_path, "checkpoint"),
+        output_mode=mode,
+        available_now=True,
+    )
+    run_to_end(job.start(source.read_stream(spark, READINGS_TOPIC, max_files_per_trigger=1)))
+    averages = {r.window_start.strftime("%H:%M:%S"): r.t_avg for r in job.final_alerts(spark).where("code = '322'").collect()}
+    assert averages == {"11:59:30": 44.0, "12:00:00": 44.0}
+
+
+def test_alert_reader_continues_where_it_stopped(spark, tmp_path):
+    topics, out, checkpoint = TopicFolder(_fresh(tmp_path, "topics")), _fresh(tmp_path, "read"), _fresh(tmp_path, "checkpoint")
+    seen = []
+    for i, value in enumerate(['{"building_id": 3, "alert": "a"}', "no object", '{"building_id": 4, "alert": "b"}']):
+        topics.mirror_batch(records(spark, [value], topic=TEMPERATURE_ALERTS_TOPIC), i)
+        job = AlertReaderJob(out, checkpoint, available_now=True)
+        run_to_end(job.start(topics.read_stream(spark, TEMPERATURE_ALERTS_TOPIC)))
+        seen.append((value, i != 1))
+        assert sorted((r.value_text, r.decodable) for r in job.alerts(spark).collect()) == sorted(seen)
