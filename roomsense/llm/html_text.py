@@ -1,8 +1,9 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
-A page becomes a stream of text slots, each named by the elements around it. The streams of a host are aligned
-one after another into a union-free expression: what only some pages have becomes optional, what recurs becomes
-a repeated group, and text stays a slot. The wrapper's slots that hold the article are then read from every page.
+A page becomes a stream of texts, each named by the elements around it, without what surrounds an article. The
+streams of a host are aligned one after another into a union-free expression: text that stays the same belongs to the
+template, text that differs is a slot, what only some pages have becomes optional, and what recurs becomes a repeated
+group. Every page is then read without the text of the template.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -46,13 +49,19 @@ ARTICLE_WORDS = frozenset("article articlebody main post story entry".split())
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The element's name, marked ``-`` around an article and ``+`` at one."""
-    words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall("".join(x or "" for x in m.groups()))} if attributes.strip() else set()
+    """The element's name and the words of its class, id and role.
+
+    ``+`` marks an article, ``-`` what surrounds one.
+    """
     if tag in ("body", "html"):
         return tag
+    words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall("".join(x or "" for x in m.groups()))} if attributes.strip() else set()
+    label = ".".join([tag, *sorted(words)])
     if tag in ASIDE_ELEMENTS or words & ASIDE_WORDS or _HIDDEN.search(attributes):
-        return f"{tag}-"
-    return f"{tag}+" if tag in ARTICLE_ELEMENTS or words & ARTICLE_WORDS else tag
+        return f"{label}-"
+    if tag in ARTICLE_ELEMENTS or words & ARTICLE_WORDS:
+        return f"{label}+"
+    return label
 
 
 def text_slots(html: str) -> list[tuple[str, str]]:
@@ -93,7 +102,23 @@ def _surrounding(path: str) -> bool:
     """True for slots around an article; a heading group inside one belongs to it."""
     labels = path.split("/")
     inside = next((i for i, x in enumerate(labels) if x.endswith("+")), len(labels))
-    return any(x.endswith("-") and not (x == "header-" and i > inside) for i, x in enumerate(labels))
+    return any(x.endswith("-") and not (x.startswith("header") and i > inside) for i, x in enumerate(labels))
+
+
+def own_slots(slots: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The slots of one page that can hold its article: those in its article elements, or all that surround none."""
+    own = [slot for slot in slots if not _surrounding(slot[0])]
+    return [slot for slot in own if "+" in slot[0]] or own
+
+
+#: What follows an item of an expression: repeated, optional, and the same text on several pages.
+MARKS = "*?!"
+
+
+def _marked(name: str, *items: str) -> str:
+    """``name`` with the marks that any of ``items`` has."""
+    marks = {mark for x in items for mark in x[len(x.rstrip(MARKS)) :]}
+    return name + "".join(mark for mark in MARKS if mark in marks)
 
 
 def fold(outline: list[str]) -> list[str]:
@@ -102,55 +127,64 @@ def fold(outline: list[str]) -> list[str]:
         out: list[str] = []
         for slot in outline:
             out.append(slot)
-            group = [x.rstrip("*?") for x in out[-2 * size :]]
+            group = [x.rstrip(MARKS) for x in out[-2 * size :]]
             if len(group) == 2 * size and group[:size] == group[size:]:
+                pairs = list(zip(group, out[-2 * size : -size], out[-size:]))
                 del out[-size:]
-                out[-size:] = [f"{x}*" for x in group[:size]]
+                out[-size:] = [_marked(name, "*", x if "?" in y[len(name) :] else x.replace("?", ""), y.replace("?", "")) for name, x, y in pairs]
         outline = out
     return outline
 
 
 def align(wrapper: list[str], other: list[str]) -> list[str]:
-    """The union-free expression of both: slots that one of them lacks become optional (``?``)."""
-    names = [[x.rstrip("*?") for x in side] for side in (wrapper, other)]
+    """The union-free expression of both.
+
+    An item is a slot, or a slot and ``=`` with the digest of its text. A text that both have is kept and marked ``!``,
+    differing texts in the same place become a slot, and what one of them lacks becomes optional (``?``).
+    """
+    names = [[x.rstrip(MARKS) for x in side] for side in (wrapper, other)]
     out = []
     for kind, a, b, c, d in SequenceMatcher(None, *names, autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [n + "*" * ("*" in x or "*" in y) + "?" * ("?" in x or "?" in y) for n, x, y in zip(names[0][a:b], (y[len(y.rstrip("*?")) :] for y in wrapper[a:b]), (y[len(y.rstrip("*?")) :] for y in other[c:d]))]
-        else:
-            out += [x if x.endswith("?") else f"{x}?" for x in wrapper[a:b] + other[c:d]]
+            out += [_marked(n, x, y, "!" * ("=" in n)) for n, x, y in zip(names[0][a:b], wrapper[a:b], other[c:d])]
+            continue
+        runs = [[(path, list(run)) for path, run in groupby(side, lambda x: x.rstrip(MARKS).split("=")[0])] for side in (wrapper[a:b], other[c:d])]
+        for same, i, j, k, m in SequenceMatcher(None, *([path for path, _ in side] for side in runs), autojunk=False).get_opcodes():
+            if same == "equal":
+                for (path, x), (_, y) in zip(runs[0][i:j], runs[1][k:m]):
+                    optional = any(all("?" in item[-3:] for item in side) for side in (x, y))
+                    repeated = max(len(x), len(y)) > 1 or any(item.rstrip("?!").endswith("*") for item in x + y)
+                    out.append(path + "*" * repeated + "?" * optional)
+            else:
+                out += [_marked(x.rstrip(MARKS), x, "?") for _, run in runs[0][i:j] + runs[1][k:m] for x in run]
     return fold(out) if len(out) > len(wrapper) else out
 
 
-def article_slots(weights: dict[str, int]) -> list[str]:
-    """The slots that hold the article, given the characters found in each slot.
+def _place(path: str) -> str:
+    """The path down to the innermost article or element with a class, id or role."""
+    labels = path.split("/")
+    return "/".join(labels[: max((i + 1 for i, x in enumerate(labels) if "." in x or x.endswith("+")), default=0)])
+
+
+def template_texts(wrapper: list[str]) -> list[str]:
+    """The texts of the expression that belong to the template.
 
-    Slots inside an article element come first; without one, the deepest element that holds most of the text.
+    These are the texts that several pages share in an element where no text differs, and, outside article elements,
+    those that every page has.
     """
-    own = {path: n for path, n in weights.items() if not _surrounding(path)}
-    if marked := [path for path in own if "+" in path]:
-        return marked
-    region = ""
-    while True:
-        inner: dict[str, int] = {}
-        for path, n in own.items():
-            if path.startswith(region) and "/" in (rest := path[len(region) :]):
-                child = region + rest.split("/")[0] + "/"
-                inner[child] = inner.get(child, 0) + n
-        best = max(inner, key=inner.get, default=None)
-        if best is None or inner[best] < 0.7 * sum(own.values()):
-            return [path for path in own if path.startswith(region)]
-        region = best
+    varying = {_place(x.rstrip(MARKS)) for x in wrapper if "=" not in x}
+    fixed = [(x.rstrip(MARKS), x[len(x.rstrip(MARKS)) :]) for x in wrapper if "=" in x]
+    return [x for x, marks in fixed if "!" in marks and (_place(x.split("=")[0]) not in varying or "?" not in marks and "+" not in x)]
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
             rows = batch.slice(first, 500)
-            slots = [text_slots(html or "") for html in rows.column("html").to_pylist()]
-            outlines = ["\n".join(fold([path for path, _ in page])) for page in slots]
-            found = pa.array([[{"path": p, "text": t} for p, t in page] for page in slots], pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())])))
-            yield pa.record_batch([rows.column("page_id"), rows.column("url"), pa.array(outlines, pa.string()), found], ["page_id", "url", "outline", "slots"])
+            slots = [own_slots(text_slots(html or "")) for html in rows.column("html").to_pylist()]
+            found = [[{"name": f"{path}={blake2b(text.encode(errors='replace'), digest_size=8).hexdigest()}", "text": text} for path, text in page] for page in slots]
+            outlines = ["\n".join(x["name"] for x in page) for page in found]
+            yield pa.record_batch([rows.column("page_id"), rows.column("url"), pa.array(outlines, pa.string()), pa.array(found, pa.list_(pa.struct([("name", pa.string()), ("text", pa.string())])))], ["page_id", "url", "outline", "slots"])
 
 
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
@@ -160,36 +194,33 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": [rows.host.iloc[0]], "outline": ["\n".join(wrapper or [])]})
 
 
+def _name_template(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [template_texts(wrapper.split("\n")) for wrapper in batch.column("outline").to_pylist()]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.list_(pa.string()))], ["host", "wrapper", "template"])
+
+
 def extract_articles(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(page_id, url, text)`` of every row of ``pages(page_id, url, html)``, and ``(host, wrapper, article)``.
+    """``(page_id, url, text)`` of every row of ``pages(page_id, url, html)``, and ``(host, wrapper, template)``.
 
     ``text`` is the article's blocks in page order, joined by line breaks, with character references decoded and
     white space collapsed; it is empty where a page has no article or null html. ``wrapper`` is the expression of
-    the host's pages, one slot a line, and ``article`` lists its slots that are read. Pages without a host share one.
+    the host's pages, one item a line, and ``template`` lists its texts that are not read. Pages without a host are
+    compared with no others. A page whose article elements hold nothing but such texts keeps them.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    parsed = pages.mapInArrow(_parse, "page_id long, url string, outline string, slots array<struct<path:string,text:string>>")
+    parsed = pages.mapInArrow(_parse, "page_id long, url string, outline string, slots array<struct<name:string,text:string>>")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     parsed = stored(parsed.withColumn("host", host), "page-slots")
 
-    outlines = parsed.groupBy("host", "outline").agg(F.count("*").alias("pages"))
+    outlines = parsed.where("host <> '' and outline <> ''").select("host", "outline").distinct()
     shares = outlines.withColumn("share", F.pmod(F.xxhash64("outline"), F.lit(64))).groupBy("host", "share").applyInPandas(_merge, "host string, outline string")
     wrappers = shares.groupBy("host").applyInPandas(_merge, "host string, outline string")
+    wrappers = stored(wrappers.mapInArrow(_name_template, "host string, wrapper string, template array<string>"), "wrappers")
 
-    slots = parsed.select("host", F.explode("slots").alias("slot")).groupBy("host", F.col("slot.path").alias("path")).agg(F.sum(F.char_length("slot.text")).alias("chars"))
-    weights = slots.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", "chars"))).alias("weights"))
-
-    def read_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = []
-            for wrapper, known in zip(batch.column("outline").to_pylist(), batch.column("weights").to_pylist()):
-                held, named = dict(known or []), {x.rstrip("*?") for x in wrapper.split("\n")}
-                chosen.append(article_slots({path: n for path, n in held.items() if path in named}))
-            yield pa.record_batch([batch.column("host"), batch.column("outline"), pa.array(chosen, pa.list_(pa.string()))], ["host", "wrapper", "article"])
-
-    wrappers = stored(wrappers.join(weights, "host", "left").select("host", "outline", "weights").mapInArrow(read_slots, "host string, wrapper string, article array<string>"), "wrappers")
-    read = F.filter("slots", lambda slot: F.array_contains("article", slot["path"]))
-    texts = parsed.join(wrappers.select("host", "article"), "host", "left")
+    texts = parsed.select("page_id", "url", "host", "slots").join(wrappers.select("host", "template"), "host", "left")
+    read = F.filter("slots", lambda slot: ~F.array_contains(F.coalesce("template", F.array().cast("array<string>")), slot["name"]))
+    read = F.when((F.size(read) == 0) & F.exists("slots", lambda slot: slot["name"].contains("+")), F.col("slots")).otherwise(read)
     text = F.coalesce(F.array_join(F.transform(read, lambda slot: slot["text"]), "\n"), F.lit(""))
     return texts.select("page_id", "url", text.alias("text")), wrappers
 

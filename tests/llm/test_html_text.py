@@ -39,3 +39,23 @@ def test_pages_without_article_element(spark):
     assert got[3] == got[4] == "" and got[5].startswith("plain") and got[6].count("x") == 20000
     assert "?" in {r.host: r.wrapper for r in wrappers.collect()}["a"]
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string"))[0].count() == 0
+
+
+def _texts(spark, *pages):
+    """Texts of pages given as (url, html), in order."""
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages)]
+    return [r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string"))[0].orderBy("page_id").collect()]
+
+
+def test_text_that_stays_the_same_is_template(spark):
+    """Invented pages: what all pages of a host say is not read, a sentence that some articles share is."""
+    assert align(["p=a", "p=b"], ["p=a", "p=c"]) == ["p=a!", "p"]
+    page = lambda n, more="": f"<div class=topbar><ul><li>Home<li>News</ul></div><div class=text><h1>Title {n}</h1><p>Text {n}</p>{more}</div><p>Made by us</p>"
+    pages = [("http://a/1", page(1)), ("http://a/2", page(2, "<p>Shared</p>")), ("http://a/3", page(3, "<p>Shared</p><p>More</p>"))]
+    assert _texts(spark, *pages, ("http://b/1", page(4))) == [
+        "Title 1\nText 1", "Title 2\nText 2\nShared", "Title 3\nText 3\nShared\nMore", "Home\nNews\nTitle 4\nText 4\nMade by us",
+    ]
+    inside = lambda n: f"<main><div class=topbar>Home</div><h1>Title {n}</h1><p>Same</p></main>"
+    assert _texts(spark, ("http://a/1", inside(1)), ("http://a/2", inside(2))) == ["Title 1\nSame", "Title 2\nSame"]
+    copies = [(f"http://a/{n}", f"<nav>{n}</nav><div class=text><p>Copy</p></div>") for n in range(3)]
+    assert _texts(spark, *copies) == ["Copy"] * 3
