@@ -45,7 +45,6 @@ ASIDE_WORDS = frozenset(
     "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_ELEMENTS = frozenset(("article", "main"))
-ARTICLE_WORDS = frozenset("article articlebody main post story entry".split())
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -59,7 +58,7 @@ def _label(tag: str, attributes: str) -> str:
     label = ".".join([tag, *sorted(words)])
     if tag in ASIDE_ELEMENTS or words & ASIDE_WORDS or _HIDDEN.search(attributes):
         return f"{label}-"
-    if tag in ARTICLE_ELEMENTS or words & ARTICLE_WORDS:
+    if tag in ARTICLE_ELEMENTS:
         return f"{label}+"
     return label
 

@@ -59,3 +59,9 @@ def test_text_that_stays_the_same_is_template(spark):
     assert _texts(spark, ("http://a/1", inside(1)), ("http://a/2", inside(2))) == ["Title 1\nSame", "Title 2\nSame"]
     copies = [(f"http://a/{n}", f"<nav>{n}</nav><div class=text><p>Copy</p></div>") for n in range(3)]
     assert _texts(spark, *copies) == ["Copy"] * 3
+
+
+def test_each_page_has_its_own_article_region(spark):
+    """Invented pages of two kinds, on one host and without a host."""
+    marked, plain = "<p>Date</p><article><p>One</p></article>", "<h1 class=post-title>Title</h1><div class=content><p>Two</p></div>"
+    assert _texts(spark, ("http://a/1", marked), ("http://a/2", plain), (None, marked), (None, plain)) == ["One", "Title\nTwo"] * 2
