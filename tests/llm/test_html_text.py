@@ -65,3 +65,10 @@ def test_each_page_has_its_own_article_region(spark):
     """Invented pages of two kinds, on one host and without a host."""
     marked, plain = "<p>Date</p><article><p>One</p></article>", "<h1 class=post-title>Title</h1><div class=content><p>Two</p></div>"
     assert _texts(spark, ("http://a/1", marked), ("http://a/2", plain), (None, marked), (None, plain)) == ["One", "Title\nTwo"] * 2
+
+
+def test_text_beside_the_longest_element_stays(spark):
+    """Invented pages whose text is mostly in one element."""
+    rows = "".join(f"<tr><td>cell {i}" for i in range(50))
+    got = _texts(spark, ("http://a/1", f"<body><h1>Title</h1><p>Lead</p><div class=text>{'long ' * 99}</div></body>"), ("http://b/1", f"<p>Before</p><table>{rows}</table><p>After</p>"))
+    assert got[0].startswith("Title\nLead\nlong") and got[1].startswith("Before\ncell 0") and got[1].endswith("cell 49\nAfter")
