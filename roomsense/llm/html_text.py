@@ -44,22 +44,28 @@ ASIDE_WORDS = frozenset(
     "footer login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted "
     "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that make a class name tell what an element has or allows, as in ``with-sidebar`` and ``comments-open``.
+STATE_WORDS = frozenset("closed disabled enabled has no open with without".split())
 ARTICLE_ELEMENTS = frozenset(("article", "main"))
 
 
 def _label(tag: str, attributes: str) -> str:
     """The element's name and the words of its class, id and role.
 
-    ``+`` marks an article, ``-`` what surrounds one.
+    ``+`` marks an article. ``-`` marks what surrounds one, ``~`` what does so by some of its words only.
     """
     if tag in ("body", "html"):
         return tag
-    words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall("".join(x or "" for x in m.groups()))} if attributes.strip() else set()
+    names = [name for m in _NAMES.finditer(attributes) for name in "".join(x or "" for x in m.groups()).split()] if attributes.strip() else []
+    told = [{w.lower() for w in _WORDS.findall(name)} for name in names]
+    words = set().union(*told)
     label = ".".join([tag, *sorted(words)])
-    if tag in ASIDE_ELEMENTS or words & ASIDE_WORDS or _HIDDEN.search(attributes):
+    if tag in ASIDE_ELEMENTS or _HIDDEN.search(attributes):
         return f"{label}-"
     if tag in ARTICLE_ELEMENTS:
         return f"{label}+"
+    if set().union(*(x for x in told if not x & STATE_WORDS)) & ASIDE_WORDS:
+        return f"{label}~" if words - ASIDE_WORDS else f"{label}-"
     return label
 
 
@@ -97,16 +103,32 @@ def text_slots(html: str) -> list[tuple[str, str]]:
     return slots
 
 
-def _surrounding(path: str) -> bool:
-    """True for slots around an article; a heading group inside one belongs to it."""
+def _surrounding(path: str, around: frozenset[str] | set[str] = frozenset()) -> bool:
+    """True for text beside an article; a heading group inside one belongs to it, and elements ``around`` it do not count."""
     labels = path.split("/")
     inside = next((i for i, x in enumerate(labels) if x.endswith("+")), len(labels))
-    return any(x.endswith("-") and not (x.startswith("header") and i > inside) for i, x in enumerate(labels))
+    return any(
+        x.endswith(("-", "~")) and not (x.startswith("header") and i > inside) and not (x.endswith("~") and "/".join(labels[: i + 1]) in around)
+        for i, x in enumerate(labels)
+    )
+
+
+def _outermost(path: str) -> str:
+    """The path down to the first element marked ``~``."""
+    labels = path.split("/")
+    return "/".join(labels[: next((i + 1 for i, x in enumerate(labels) if x.endswith("~")), 0)])
 
 
 def own_slots(slots: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """The slots of one page that can hold its article: those in its article elements, or all that surround none."""
+    """The slots of one page that can hold its article: those in its article elements, or all that surround none.
+
+    An element named by a word for surroundings and others is not one if the page's only main heading or only text is in it.
+    """
     own = [slot for slot in slots if not _surrounding(slot[0])]
+    heads = [path for path, _ in slots if re.split(r"[.~+-]", path.rsplit("/", 1)[-1])[0] == "h1"]
+    if not own or heads and all(map(_surrounding, heads)):
+        around = {_outermost(path) for path in (heads or (path for path, _ in slots))}
+        own = [slot for slot in slots if not _surrounding(slot[0], around)]
     return [slot for slot in own if "+" in slot[0]] or own
 
 

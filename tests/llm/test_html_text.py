@@ -72,3 +72,16 @@ def test_text_beside_the_longest_element_stays(spark):
     rows = "".join(f"<tr><td>cell {i}" for i in range(50))
     got = _texts(spark, ("http://a/1", f"<body><h1>Title</h1><p>Lead</p><div class=text>{'long ' * 99}</div></body>"), ("http://b/1", f"<p>Before</p><table>{rows}</table><p>After</p>"))
     assert got[0].startswith("Title\nLead\nlong") and got[1].startswith("Before\ncell 0") and got[1].endswith("cell 49\nAfter")
+
+
+def test_names_of_containers_do_not_exclude_the_article(spark):
+    """Invented pages whose article is in an element named after what is beside it."""
+    pages = [
+        "<article class='post comments-open'><h1>Title</h1><p>Text</p><div class=comments>Nice</div></article>",
+        "<div class='content with-sidebar'><h1>Title</h1><p>Text</p><div class=sidebar>Also</div></div><p class=ad>Buy</p>",
+        "<div class='layout sidebar'><h1>Title</h1><p>Text</p><div class=sidebar>Also</div></div>",
+        "<div class='widget-page'><p>Title</p><p>Text</p><div class=share>Send</div></div>",
+        "<main class=search><h1>Title</h1><p>Text</p></main>",
+    ]
+    assert _texts(spark, *((f"http://{i}/", page) for i, page in enumerate(pages))) == ["Title\nText"] * 5
+    assert _texts(spark, ("http://a/", "<div class=ad>Buy</div><div class=comments><p>Nice</p></div>")) == [""]
