@@ -2,8 +2,8 @@
 
 The best sequence is found by dynamic programming over maxima of sums. A giant text is cut into chunks: for every
 number of characters by which a piece may reach over a chunk's start and end, a matrix holds the best score in
-between. The matrices of a text combine associatively; once they have settled where pieces cross its chunks, each
-chunk is traced back on its own.
+between. Such matrices combine associatively, so neighbours are joined in rounds until few are left of each text. On
+the way back the rounds settle where pieces cross the chunks, and each chunk is traced back on its own.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from zlib import crc32
 
@@ -25,6 +26,8 @@ from roomsense.llm.storage import stored
 from roomsense.llm.tokens import tokenizer_file
 from roomsense.sources.tables import read_table
 
+#: How many neighbouring matrices of a giant text are joined at once.
+NEIGHBOURS = 32
 #: What models write for a space.
 SPACE = "▁"
 WORD = re.compile(" *[^ \\n]+| +|\\n")
@@ -173,12 +176,20 @@ def crossing_scores(text: str, length: int, pieces: Pieces) -> np.ndarray:
     return best[length : length + reach].T
 
 
-def choose_crossings(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
-    """For each chunk, how far the best sequence reaches over its start and its end."""
-    scores = [np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)]
+def join_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The matrix of two neighbouring stretches: their best score over every place where a piece can cross."""
+    return (left[:, :, None] + right[None]).max(axis=1)
+
+
+def choose_crossings(matrices: list[np.ndarray], first: int = 0, over: int = 0) -> list[tuple[int, int]]:
+    """For each stretch, how far the best sequence reaches over its start and its end.
+
+    It reaches ``first`` characters over the start of them all and ``over`` characters over their end.
+    """
+    scores = [np.where(np.arange(len(matrices[0])) == first, 0.0, -np.inf)]
     for matrix in matrices:
         scores.append((scores[-1][:, None] + matrix).max(axis=0))
-    crossings, end = [], 0
+    crossings, end = [], over
     for before, matrix in zip(reversed(scores[:-1]), reversed(matrices)):
         start = int((before + matrix[:, end]).argmax())
         crossings.append((start, end))
@@ -226,9 +237,16 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, chunk: int = 200_000) -> Da
             for row, i, length, text in zip(*(c.to_pylist() for c in batch.columns)):
                 yield pa.record_batch([[row], pa.array([i], pa.int32()), [crossing_scores(text, length, pieces).ravel()]], ["row", "chunk", "scores"])
 
+    def matrices(rows: pd.DataFrame) -> list[np.ndarray]:
+        return [np.reshape(s, (pieces.longest, pieces.longest)) for s in rows.scores]
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("chunk")
+        return pd.DataFrame({"row": rows.row[:1], "chunk": rows.chunk[:1] // NEIGHBOURS, "scores": [reduce(join_scores, matrices(rows)).ravel()]})
+
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("chunk")
-        starts, ends = zip(*choose_crossings([np.reshape(s, (pieces.longest, pieces.longest)) for s in rows.scores]))
+        starts, ends = zip(*choose_crossings(matrices(rows), rows["first"].iloc[0], rows.over.iloc[0]))
         return pd.DataFrame({"row": rows.row, "chunk": rows.chunk, "first": starts, "over": ends})
 
     def trace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +255,17 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, chunk: int = 200_000) -> Da
                 yield pa.record_batch([[row], pa.array([i], pa.int32()), pa.array([best_ids(text, pieces, first, length + over)], pa.list_(pa.int32()))], ["row", "chunk", "ids"])
 
     parts = stored(giant.select("row", "text").mapInArrow(cut, "row long, chunk int, length int, part string").repartition("row", "chunk"), "chunks")
-    crossings = parts.mapInArrow(measure, "row long, chunk int, scores array<double>").groupBy("row").applyInPandas(settle, "row long, chunk int, first int, over int")
+    group = F.floor(F.col("chunk") / NEIGHBOURS).cast("int")
+    rounds, last = [parts.mapInArrow(measure, "row long, chunk int, scores array<double>")], parts.agg(F.max("chunk")).first()[0] or 0
+    while last >= NEIGHBOURS:
+        rounds[-1] = stored(rounds[-1], "scores")
+        rounds.append(rounds[-1].groupBy("row", group).applyInPandas(join, "row long, chunk int, scores array<double>"))
+        last //= NEIGHBOURS
+    known = rounds.pop().withColumns({"group": F.lit(0), "first": F.lit(0), "over": F.lit(0)})
+    crossings = known.groupBy("row", "group").applyInPandas(settle, "row long, chunk int, first int, over int")
+    for scores in reversed(rounds):
+        known = scores.withColumn("group", group).join(crossings.withColumnRenamed("chunk", "group"), ["row", "group"])
+        crossings = known.groupBy("row", "group").applyInPandas(settle, "row long, chunk int, first int, over int")
     traced = parts.join(crossings, ["row", "chunk"]).mapInArrow(trace, "row long, chunk int, ids array<int>")
     joined = traced.groupBy("row").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("chunk", "ids"))), lambda x: x["ids"])).alias("ids"))
     return short.union(giant.join(joined, "row").select("doc_id", "text", "ids"))

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from roomsense.llm.piece_encoding import best_ids, best_word_ids, decode_ids, encode_texts, encoding_report, load_pieces
+from roomsense.llm.piece_encoding import NEIGHBOURS, best_ids, best_word_ids, decode_ids, encode_texts, encoding_report, join_scores, load_pieces
 from roomsense.llm.tokens import tokenizer_file
 
 
@@ -35,3 +35,18 @@ def test_many_words_at_once_like_each_alone():
     words = ["", " ", "the", "😀", "\n"] + ["".join(rng.choices([" the", "in", "tion", "é", "▁", "😀", "a", "ß", "日"], k=rng.randint(1, 40))) for _ in range(400)]
     assert [np.frombuffer(ids, "<i4").tolist() for ids in best_word_ids(words, pieces)] == [best_ids(word, pieces) for word in words]
     assert best_word_ids([], pieces) == []
+
+
+def test_giant_text_of_many_chunks(spark):
+    """An invented text of more chunks than are joined at once; joining in any order gives the same scores."""
+    pieces = load_pieces(tokenizer_file("piece_bpe_32k.model"))
+    text = "".join(random.Random(3).choices(["the", "in", "tion", " ", "é", "▁", "😀", "international"], k=900))
+    assert len(text) > 40 * NEIGHBOURS
+    docs = spark.createDataFrame([(1, text), (2, text[:100])], "doc_id long, text string")
+    score = lambda ids: sum(pieces.known[pieces.texts[i]][1] if pieces.texts[i] else 0 for i in ids)
+    whole, cut = ({r.doc_id: r.ids for r in encode_texts(docs, pieces, chunk=n).collect()} for n in (10**6, 40))
+    for n, expected in ((1, text), (2, text[:100])):
+        assert decode_ids(cut[n], pieces) == expected and score(cut[n]) == score(whole[n])
+    a, b, c = np.random.default_rng(1).integers(-9, 0, (3, 4, 4)).astype(float)
+    assert (join_scores(join_scores(a, b), c) == join_scores(a, join_scores(b, c))).all()
+    assert join_scores(a, b)[1, 2] == max(a[1, k] + b[k, 2] for k in range(4))
