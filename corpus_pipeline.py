@@ -28,9 +28,13 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter or too unclear go."""
+    """Documents whose language can be told; those without a letter or too unclear go.
+
+    Where no document has both text and ``lang``, nothing tells which languages are unclear, and only those without a
+    letter go.
+    """
     if docs.where("text is not null and lang is not null").isEmpty():
-        return docs.where("text is not null")
+        return docs.where(F.col("text").rlike(r"\pL"))
     return identify_languages(docs, fit_language_model(docs)).where("not rejected").select(docs.columns)
 
 

@@ -23,3 +23,9 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_documents_without_letters_go_without_labels(spark):
+    rows = [(1, "12 + 3", None), (2, "", None), (3, None, "en"), (4, "4 日", None), (5, "word", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {4, 5}
