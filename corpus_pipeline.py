@@ -52,9 +52,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, without passages of 100 bytes or more that occur earlier; characters cut in two go as well."""
-    text = F.col("kept").cast("string")
-    whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
-    return _with_text(cut_repeated_passages(docs).withColumn("text", whole), docs.columns)
+    return _with_text(cut_repeated_passages(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string")), docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -126,14 +126,15 @@ def _compare_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield settle(waiting)
 
 
-def cut_repeated_passages(docs: DataFrame, *, window: int = 100) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     Columns of these names are replaced; ``version`` and ``runs`` are used inside and left out of the result.
 
     A byte of ``text`` in UTF-8 is removed if a run of ``window`` bytes that covers it also starts earlier: in a
     smaller ``doc_id``, or before in the same text. Runs are judged on the input, not on what is left, and never
-    cross texts. ``kept`` holds the other bytes, which may end inside a character; ``n_spans`` counts removed runs.
+    cross texts. ``kept`` holds the other bytes, which may end inside a character, unless ``whole_characters`` also
+    removes the rest of every character that was cut; ``n_spans`` counts removed runs.
     Null texts are empty. Repeated rows are one document and are cut alike; rows without an id stay whole and
     remove nothing from others.
     """
@@ -194,8 +195,11 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = 100) -> DataFrame:
                     depth = np.zeros(len(data) + 1, np.int32)
                     np.add.at(depth, start, 1)
                     np.add.at(depth, start + number + window - 1, -1)
-                    gone = np.cumsum(depth)[:-1] > 0
-                    kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
+                    gone, data = np.cumsum(depth)[:-1] > 0, np.frombuffer(data, np.uint8)
+                    if whole_characters:
+                        first = np.flatnonzero(data & 0xC0 != 0x80)
+                        gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(first, append=len(data)))
+                    kept.append(data[~gone].tobytes())
                     counts.append((len(data), int(gone.sum()), int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())))
                 else:
                     kept.append(data)

@@ -29,3 +29,12 @@ def test_documents_without_letters_go_without_labels(spark):
     rows = [(1, "12 + 3", None), (2, "", None), (3, None, "en"), (4, "4 日", None), (5, "word", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {4, 5}
+
+
+def test_cut_characters_go_and_others_stay(spark):
+    """Invented texts with a replacement character of their own; é shares its last byte with ũ and its first with è."""
+    passage = "".join(chr(97 + i * i % 23) for i in range(120))
+    rows = [(1, f"é{passage}é", None), (2, f"\ufffd one ũ{passage}è two \ufffd", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.new_passages(spark, docs, "").collect()}
+    assert got == {1: rows[0][1], 2: "\ufffd one  two \ufffd"}
