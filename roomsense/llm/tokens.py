@@ -25,7 +25,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The letter that stands for each byte in byte-level vocabularies: itself if printable, else one from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -41,7 +41,7 @@ def _encoders(vocabulary: str) -> tuple[Tokenizer, tiktoken.Encoding | None]:
     merges = [m if isinstance(m, str) else " ".join(m) for m in stated["model"]["merges"]]
     if any(ids[m.replace(" ", "", 1)] != 256 + i for i, m in enumerate(merges)):
         return exact, None
-    symbols = _byte_symbols()
+    symbols = byte_symbols()
     ranks = {bytes(symbols[c] for c in token): i for token, i in ids.items() if token not in special}
     return exact, tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 

@@ -5,14 +5,18 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from roomsense.llm.tokens import byte_symbols
+
 #: The normalizers and the split pattern of vocabularies whose words can be encoded one by one.
 NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDS = regex.compile(PATTERN)
 
 #: Characters outside these ranges may be lower-cased, composed or split differently by other Unicode tables.
 _UNUSUAL = regex.compile(r"[^\t\n\r\x20-\x7E\xA1-ɏ]")
@@ -21,8 +25,8 @@ _UNUSUAL = regex.compile(r"[^\t\n\r\x20-\x7E\xA1-ɏ]")
 KEPT, LONGEST = 500_000, 64
 
 
-def _ids(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+#: The letter that stands for each byte in the vocabulary.
+_LETTERS = {byte: letter for letter, byte in byte_symbols().items()}
 
 
 class _Stretches(dict):
@@ -30,25 +34,16 @@ class _Stretches(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.words = tokenizer, {}
+        self.pieces = tokenizer.model.tokenize
 
     def __missing__(self, stretch: str) -> bytes:
-        found = []
-        for word in regex.findall(PATTERN, stretch):
-            if (ids := self.words.get(word)) is None:
-                ids = _ids(self.tokenizer, word)
-                if len(word) <= LONGEST:
-                    self.words[word] = ids
-            found.append(ids)
-        ids = b"".join(found)
+        ids: list[int] = []
+        for word in _WORDS.findall(stretch):
+            ids += [x.id for x in self.pieces(word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS))]
+        found = pack(f"<{len(ids)}I", *ids)
         if len(stretch) <= LONGEST:
-            self[stretch] = ids
-        return ids
-
-    def trim(self) -> None:
-        for store in (self, self.words):
-            if len(store) > KEPT:
-                store.clear()
+            self[stretch] = found
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -71,7 +66,8 @@ def word_token_ids(texts: Iterable[str | None], vocabulary: str) -> Iterator[byt
     tokenizer, known = _encoder(vocabulary)
     for text in texts:
         if known is None or _UNUSUAL.search(text or ""):
-            yield _ids(tokenizer, text or "")
+            yield np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
         else:
             yield b"".join(map(known.__getitem__, (text or "").lower().split()))
-            known.trim()
+            if len(known) > KEPT:
+                known.clear()
