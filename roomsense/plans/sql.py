@@ -54,6 +54,18 @@ readings AS (
   SELECT * FROM readings_all WHERE topic = 'bldg.sensor-readings' AND reject_reason IS NULL)
 """
 
+# The earliest copy of every delivery among ``readings`` (to follow ``READINGS_CTE``).
+ARCHIVE_CTE = """,
+archive AS (
+  SELECT * EXCLUDE (copy), broker_time::DATE AS day FROM (
+    SELECT *, row_number() OVER (
+             PARTITION BY key, CASE WHEN key IS NOT NULL THEN value END,
+                          CASE WHEN key IS NULL THEN partition END, CASE WHEN key IS NULL THEN "offset" END
+             ORDER BY broker_time, partition, "offset") AS copy
+    FROM readings)
+  WHERE copy = 1)
+"""
+
 # Window alerts from window averages and the rule table; expects a ``stats``
 # relation (window_start, window_end, t_avg, h_avg) defined before it.
 RULE_BANDS_CTE = r"""

@@ -13,15 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense.operators.readings import usable_readings
-from roomsense.operators.watermark import late_data_report
 from roomsense.operators.windows import window_averages
-from roomsense.plans.inputs import rules_text, sensor_records, spread_stream_like
-from roomsense.plans.sql import rule_alerts_sql
+from roomsense.plans.inputs import rules_text, spread_stream_like
+from roomsense.plans.sql import ARCHIVE_CTE, READINGS_CTE, rule_alerts_sql
 from roomsense.plans.windows import WINDOW_AVERAGES_SQL
 from roomsense.session import run_folder
 from roomsense.sources.tables import ALERT_RECORDS, SENSOR_MESSAGES, table_path
-from roomsense.sources.topics import READINGS_TOPIC, WINDOW_ALERTS_TOPIC, TopicFolder, read_export, read_export_stream
+from roomsense.sources.topics import (
+    ALERT_TOPICS,
+    READINGS_TOPIC,
+    WINDOW_ALERTS_TOPIC,
+    TopicFolder,
+    read_export,
+    read_export_stream,
+)
+from roomsense.streaming.archive import ReadingsArchiveJob
 from roomsense.streaming.reading_alerts import ReadingAlertJob, alerts_from_records
+from roomsense.streaming.relay import TopicRelayJob
 from roomsense.streaming.runner import bounded_partitions, run_to_end, start_query
 from roomsense.streaming.sinks import BatchLog, show_batch
 from roomsense.streaming.upserts import AlertStateUpsertJob, WindowStatsUpsertJob
@@ -143,9 +151,38 @@ def alert_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.current(spark)
 
 
-def watermark_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(reading, window) pairs a 10-second watermark drops, replaying 30-second batches."""
-    return late_data_report(usable_readings(sensor_records(spark, tables_dir)))
+def readings_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings topic as a lasting history table split by day, each delivered reading once."""
+    run = run_folder(spark, "archive")
+    job = ReadingsArchiveJob(run, f"{run}/checkpoint", available_now=True, state_partitions=bounded_partitions(spark))
+    run_to_end(job.start(readings_stream(spark, tables_dir)))
+    return job.readings(spark)
+
+
+READINGS_ARCHIVE_SQL = READINGS_CTE + ARCHIVE_CTE + """
+SELECT day, partition, "offset", broker_time, sensor_id, event_time, temperature, humidity FROM archive
+"""
+
+
+def shared_alert_topic(spark: SparkSession, tables_dir: str, topic: str = "bldg.alerts") -> DataFrame:
+    """The three alert topics copied into one topic by three streams that run side by side."""
+    run = run_folder(spark, "shared-topic")
+    target = TopicFolder(f"{run}/topics")
+    jobs = [
+        TopicRelayJob(target, topic, f"{run}/checkpoint-{source}", available_now=True).start(
+            _export_stream(spark, tables_dir, ALERT_RECORDS, source)
+        )
+        for source in ALERT_TOPICS
+    ]
+    for job in jobs:
+        run_to_end(job)
+    return target.read(spark, topic).select("key", "value", "topic")
+
+
+SHARED_ALERT_TOPIC_SQL = """
+SELECT key, value, 'bldg.alerts' AS topic FROM alert_records
+WHERE topic IN ('bldg.window-alerts', 'bldg.temperature-alerts', 'bldg.humidity-alerts')
+"""
 
 
 def console_sink(spark: SparkSession, tables_dir: str, max_rows: int = 20) -> DataFrame:

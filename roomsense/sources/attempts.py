@@ -74,3 +74,32 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()] if fs.exists(hpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small UTF-8 file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that appears whole or not at all; ``path`` must be new."""
+    fs, hpath = _fs(spark, path)
+    unfinished = _fs(spark, f"{path}.unfinished-{uuid.uuid4().hex[:8]}")[1]
+    stream = fs.create(unfinished, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not fs.rename(unfinished, hpath):
+        raise OSError(f"cannot write {path}")

@@ -8,11 +8,12 @@ timestampType``. Two transports carry it:
   credential settings come from the caller and are never printed or logged.
   It needs the ``spark-sql-kafka-0-10`` package on the classpath.
 * :class:`TopicFolder` stores topics as Parquet under
-  ``<root>/topic=<name>/batch=<id>/``. A batch is written to a hidden folder
-  and then renamed to its place, unless that is taken: a retried batch leaves
-  no second copy for batch or stream readers, and nothing is overwritten.
-  Batch ids come from a stream's checkpoint, so a stream that starts over
-  with a new checkpoint needs a new folder.
+  ``<root>/topic=<name>/writer=<id>/batch=<id>/``. A batch is written to a
+  hidden folder and then renamed to its place, unless that is taken: a retried
+  batch leaves no second copy for batch or stream readers, and nothing is
+  overwritten. A stream writes under the id that Spark keeps in its checkpoint,
+  so any number of streams can write to one topic, and one that starts over
+  with a new checkpoint adds its records again.
 
 Exported topic tables (one Parquet file or folder holding rows of several
 topics) are read with :func:`read_export` and :func:`read_export_stream`.
@@ -24,6 +25,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +46,21 @@ HEADERS_TYPE = T.ArrayType(
 )
 
 # Layout of a folder-backed topic: the record layout, optional headers, and
-# the batch that wrote the record (a directory level, like topic).
+# the writer and batch of the record (directory levels, like topic).
 FOLDER_SCHEMA = T.StructType(
     [f for f in ENVELOPE_SCHEMA.fields if f.name != "topic"]
     + [
         T.StructField("headers", HEADERS_TYPE),
         T.StructField("topic", T.StringType()),
+        T.StructField("writer", T.StringType()),
         T.StructField("batch", T.LongType()),
     ]
 )
 
 RECORD_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
+DIRECT_WRITER = "direct"
+
 
 class TopicSink(Protocol):
     """Anything a micro-batch of ``key``/``value`` records can be written to."""
@@ -106,9 +111,14 @@ def read_export_stream(
     return _topic_filter(df, topics)
 
 
+def current_writer(spark: SparkSession) -> str:
+    """The id of the stream whose batch is being written, kept in its checkpoint; ``direct`` outside streams."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or DIRECT_WRITER
+
+
 @dataclass(frozen=True)
 class TopicFolder:
-    """Topics stored as Parquet folders, one subfolder per topic and batch."""
+    """Topics stored as Parquet folders, one subfolder per topic, writer and batch."""
 
     root: str
 
@@ -136,7 +146,7 @@ class TopicFolder:
             writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
         writer.parquet(hidden)
         for name, written in child_folders(spark, hidden, "topic").items():
-            move_folder(spark, written, f"{self.root}/topic={name}/batch={int(batch_id)}")
+            move_folder(spark, written, f"{self.root}/topic={name}/writer={current_writer(spark)}/batch={int(batch_id)}")
         remove_folder(spark, hidden)
 
     def write_batch(
@@ -172,16 +182,19 @@ def stamp_records(records: DataFrame, batch_id: int, topic: str | None = None) -
     """Give rows the folder record layout: position, append time and headers.
 
     An offset is the batch id followed by the row's number in its partition
-    (33 bits), so positions never repeat between batches.
+    (33 bits), so positions never repeat between batches. Each stream counts
+    its partitions from a number of its own.
     """
     row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    writer = current_writer(records.sparkSession)
+    first = 0 if writer == DIRECT_WRITER else crc32(writer.encode()) >> 1
     cols = set(records.columns)
     topic_col: Column = F.lit(topic) if topic is not None else F.col("topic")
     headers = F.col("headers") if "headers" in cols else F.lit(None).cast(HEADERS_TYPE)
     return records.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
-        F.spark_partition_id().alias("partition"),
+        ((F.lit(first).cast("long") + F.spark_partition_id()) % (1 << 31)).cast("int").alias("partition"),
         (F.lit(int(batch_id) << 33) + row).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),

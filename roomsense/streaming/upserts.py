@@ -1,25 +1,31 @@
 """Streams that keep keyed tables current.
 
 Each micro-batch is reduced to partial aggregates per key (sums and counts,
-or the newest-record struct) and merged into a :class:`KeyedTable`. The
-partial aggregates combine associatively, so the table after the whole
-input is the same for any split into batches, and no reading is ever
-dropped for lateness. The stream itself keeps no state: the table is the
-state, and replaying a batch rebuilds the same version.
+or the newest-record struct) and merged into a :class:`DayTable`, which
+rewrites only the days that the batch has windows on. The partial aggregates
+combine associatively, so the table after the whole input is the same for any
+split into batches, and no reading is ever dropped for lateness. The stream
+itself keeps no state: the table is the state.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsense.functions.times import utc_date
 from roomsense.operators.alert_topics import current_alert_parts, current_alert_table, parse_window_alerts
 from roomsense.operators.readings import usable_readings
 from roomsense.operators.windows import DURATION_SECONDS, SLIDE_SECONDS, window_of
+from roomsense.streaming.day_table import DayTable
 from roomsense.streaming.runner import start_query
-from roomsense.streaming.sinks import KeyedTable
+
+
+def window_day() -> Column:
+    """The UTC day on which a row's window starts."""
+    return utc_date(F.col("window_start"))
 
 
 def window_partials(
@@ -69,17 +75,15 @@ class WindowStatsUpsertJob:
     available_now: bool = False
     state_partitions: int | None = None
     trigger_seconds: float | None = None
+    table: DayTable = field(init=False)
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.table_root, ("window_start", "window_end"), window_combine)
+    def __post_init__(self) -> None:
+        self.table = DayTable(self.table_root, ("window_start", "window_end"), window_combine, window_day)
 
     def start(self, records: DataFrame):
-        table = self.table
-
         def merge(batch: DataFrame, batch_id: int) -> None:
             readings = usable_readings(batch)
-            table.merge(window_partials(readings, self.duration_seconds, self.slide_seconds), batch_id)
+            self.table.merge(window_partials(readings, self.duration_seconds, self.slide_seconds), batch_id)
 
         return start_query(
             records,
@@ -111,17 +115,15 @@ class AlertStateUpsertJob:
     available_now: bool = False
     state_partitions: int | None = None
     trigger_seconds: float | None = None
+    table: DayTable = field(init=False)
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.table_root, ("window_start", "code"), alert_combine)
+    def __post_init__(self) -> None:
+        self.table = DayTable(self.table_root, ("window_start", "code"), alert_combine, window_day)
 
     def start(self, records: DataFrame):
-        table = self.table
-
         def merge(batch: DataFrame, batch_id: int) -> None:
             alerts = parse_window_alerts(batch, keep=("broker_time",))
-            table.merge(current_alert_parts(alerts), batch_id)
+            self.table.merge(current_alert_parts(alerts), batch_id)
 
         return start_query(
             records,

@@ -15,10 +15,10 @@ from roomsense.operators.rules import match_bands, rule_alerts, rule_bands
 from roomsense.operators.windows import window_averages
 from roomsense.sources.topics import READINGS_TOPIC, TEMPERATURE_ALERTS_TOPIC, TopicFolder
 from roomsense.streaming.alert_reader import AlertReaderJob
+from roomsense.streaming.day_table import DayTable
 from roomsense.streaming.reading_alerts import ReadingAlertJob, alerts_from_records, reading_alert_rows
 from roomsense.streaming.replay import ReplayJob
 from roomsense.streaming.runner import run_to_end
-from roomsense.streaming.sinks import KeyedTable
 from roomsense.streaming.upserts import AlertStateUpsertJob, WindowStatsUpsertJob
 from roomsense.streaming.windowed import WindowedAlertJob
 
@@ -165,14 +165,17 @@ def test_alert_state_upsert_matches_batch(spark, tmp_path, data_root):
     assert multiset(job.current(spark).collect()) == multiset(expected.collect())
 
 
-def test_keyed_table_replay_is_idempotent(spark, tmp_path):
-    table = KeyedTable(_fresh(tmp_path, "table"), ("k",), lambda: [F.sum("n").alias("n")])
-    batch0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
-    batch1 = spark.createDataFrame([("a", 5)], "k string, n long")
+def test_day_table_replays_and_keeps_other_days(spark, tmp_path):
+    table = DayTable(_fresh(tmp_path, "table"), ("k",), lambda: [F.sum("n").alias("n")], lambda: F.col("k").cast("date"))
+    batch0 = spark.createDataFrame([("2024-01-01", 1), ("2024-01-02", 2)], "k string, n long")
+    batch1 = spark.createDataFrame([("2024-01-01", 5), ("2024-01-03", 4)], "k string, n long")
     table.merge(batch0, 0)
-    table.merge(batch1, 1)
-    table.merge(batch1, 1)
-    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 6), ("b", 2)]
+    before = table.days(spark)
+    for _ in range(3):
+        table.merge(batch1, 1)
+    assert sorted((r.k, r.n) for r in table.read(spark).collect()) == [("2024-01-01", 6), ("2024-01-02", 2), ("2024-01-03", 4)]
+    after = table.days(spark)
+    assert after["2024-01-02"] == before["2024-01-02"] and after["2024-01-01"] != before["2024-01-01"]
 
 
 def test_topic_folder_retry_writes_once(spark, tmp_path):
