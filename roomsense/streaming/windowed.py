@@ -41,6 +41,18 @@ ALERT_COLUMNS = ("window_start", "window_end", "rule_id", "metric", "t_avg", "h_
 RECORD_COLUMNS = (*ALERT_COLUMNS, "record_key", "record_value", "emitted_at")
 
 
+def watermarked(readings: DataFrame, delay_seconds: int) -> DataFrame:
+    """Readings whose event time closes windows ``delay_seconds`` after their end.
+
+    The watermark follows the event times, but no further than the broker's own clock: a sensor whose clock runs
+    ahead closes no window early. Spark takes only a column it watermarks itself as the time of a window, so the
+    event time gets that mark from the column that the watermark follows.
+    """
+    clocked = readings.withColumn("clock", F.least("event_time", "broker_time")).withWatermark("clock", f"{int(delay_seconds)} seconds")
+    mark = {"spark.watermarkDelayMs": int(delay_seconds) * 1000}
+    return clocked.withColumn("event_time", F.col("event_time").alias("event_time", metadata=mark))
+
+
 def windowed_alert_rows(
     records: DataFrame,
     rules_text: DataFrame,
@@ -50,18 +62,9 @@ def windowed_alert_rows(
     strict_time: bool = False,
     by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Alert rows of a readings stream (or table): windows x firing bands.
-
-    The watermark follows the event times, but no further than the broker's own clock: a sensor whose clock runs
-    ahead closes no window early. Spark takes only a column it watermarks itself as the time of a window, so the
-    event time gets that mark from the column that the watermark follows.
-    """
-    delay = f"{int(delay_seconds)} seconds"
-    readings = usable_readings(records, strict_time=strict_time)
-    clocked = readings.withColumn("clock", F.least("event_time", "broker_time")).withWatermark("clock", delay)
-    mark = {"spark.watermarkDelayMs": int(delay_seconds) * 1000}
-    watermarked = clocked.withColumn("event_time", F.col("event_time").alias("event_time", metadata=mark))
-    stats = window_averages(watermarked, duration_seconds, slide_seconds, by=by)
+    """Alert rows of a readings stream (or table): windows x firing bands."""
+    readings = watermarked(usable_readings(records, strict_time=strict_time), delay_seconds)
+    stats = window_averages(readings, duration_seconds, slide_seconds, by=by)
     return rule_alerts(stats, rules_text, by=by)
 
 

@@ -36,12 +36,11 @@ def rules(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, RULE_TEXT_SCHEMA)
 
 
-# Made-up rules: one for each end of both comfort ranges.
+# Made-up rules: one with both bands live, one with a single band, and one whose bands overlap the first one's in part.
 BASIC_RULES = [
-    (1, "5", "38", "-999", "-999", "311", "Air below comfort range"),
-    (2, "62", "98", "-999", "-999", "312", "Air above comfort range"),
-    (3, "-999", "-999", "-80", "28", "321", "Room below comfort range"),
-    (4, "-999", "-999", "41", "180", "322", "Room above comfort range"),
+    (10, "64", "90", "41", "70", "steam", "Sauna left on"),
+    (20, "90", "90", "-40", "27", "cool", "Window open in winter"),
+    (30, "2", "36", "41.5", "43.5", "arid", "Heater without humidifier"),
 ]
 
 

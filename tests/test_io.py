@@ -18,24 +18,21 @@ from roomsense.sources.topics import READINGS_TOPIC, WINDOW_ALERTS_TOPIC, TopicF
 from roomsense.streaming.publish import PublishReadingsJob
 from roomsense.streaming.runner import run_to_end, run_until_stopped, start_query
 
+# A made-up rule file: padded, signed and exponent bounds, an unreadable and an empty one, quotes, and no message.
 RULES_CSV = """id,humidity_min,humidity_max,temperature_min,temperature_max,code,message
-1,5,38,-999,-999,311,"Air's below range"
-2, 62 ,98,-999,-999,0102,"Wet, ""very"" wet  "
-3,-999,-999,0,5,103,
-4,n/a,,+40,1e3,104,"Hot — 高温"
+12, 47.5 ,n/a,-12,+31,0077,"Fan's ""eco"" mode — 節電  "
+34,,66,1e1,2.5e1,late,
 """
 
 
 def test_rules_csv(spark, tmp_path):
     path = tmp_path / "rules.csv"
     path.write_text(RULES_CSV, encoding="utf-8")
-    typed = {r.id: r for r in typed_rules(read_rules_csv(spark, str(path))).collect()}
-    assert typed[1].humidity_max == 38.0 and typed[1].message == "Air's below range"
-    assert typed[2].humidity_min == 62.0 and typed[2].code == "0102" and typed[2].message == 'Wet, "very" wet  '
-    assert typed[3].message is None
-    assert typed[4].humidity_min is None and typed[4].humidity_max is None
-    assert typed[4].temperature_min == 40.0 and typed[4].temperature_max == 1000.0
-    assert typed[4].message == "Hot — 高温"
+    typed = {r.id: tuple(r)[1:] for r in typed_rules(read_rules_csv(spark, str(path))).collect()}
+    assert typed == {
+        12: (47.5, None, -12.0, 31.0, "0077", 'Fan\'s "eco" mode — 節電  '),
+        34: (None, 66.0, 10.0, 25.0, "late", None),
+    }
 
 
 def test_alert_json_round_trip(spark):
@@ -44,13 +41,13 @@ def test_alert_json_round_trip(spark):
         reading_json(2, "2024-01-01 12:00:07", 43, 15),
         reading_json(3, "2024-01-01 12:00:08", 44, 61),
     ]
-    table = rules(spark, BASIC_RULES + [(7, "0", "100", "-999", "-999", None, "no code"), (8, "0", "100", "-999", "-999", "108", None)])
+    table = rules(spark, BASIC_RULES + [(7, "20", "80", "5", "5", None, "no code"), (8, "20", "80", "5", "5", "mute", None)])
     alerts = rule_alerts(window_averages(usable_readings(records(spark, values))), table)
     clock = dt.datetime(2025, 3, 17, tzinfo=dt.timezone.utc)
     encoded = enc.window_alert_records(alerts, clock=clock, deterministic_keys=True)
-    sample = json.loads(encoded.where(F.col("rule_id") == 4).first().record_value)
+    sample = json.loads(encoded.where(F.col("rule_id") == 10).first().record_value)
     assert list(sample) == ["window", "t_avg", "h_avg", "code", "message", "timestamp"]
-    assert sample["timestamp"] == "2025-03-17T00:00:00.000Z" and sample["code"] == "322"
+    assert sample["timestamp"] == "2025-03-17T00:00:00.000Z" and sample["code"] == "steam"
     assert "code" not in json.loads(encoded.where(F.col("rule_id") == 7).first().record_value)
     wire = encoded.select(
         F.col("record_key").cast("binary").alias("key"),

@@ -48,7 +48,7 @@ def test_large_band_tables_are_not_broadcast(spark):
     joined = match_bands(stats, rule_bands(rules(spark, BASIC_RULES)), max_broadcast_bands=1)
     plan = _plan(joined)
     assert "_bucket" in plan
-    assert [r.rule_id for r in joined.collect()] == [4]
+    assert sorted(r.rule_id for r in joined.collect()) == [10, 30]
 
 
 def test_stream_has_one_state_operator(spark, tmp_path):

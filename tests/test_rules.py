@@ -20,19 +20,20 @@ def _stats(spark, pairs):
     return spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, t_avg double, h_avg double")
 
 
+TWIN = (40, "48", "53", "33", "36", "twin", "both bands fire at once")
 EDGE_CASES = [
     # t_avg, h_avg, extra rules, codes fired
     (35.0, 50.0, [], []),
-    (28.0, 38.0, [], []),
-    (41.0, 62.0, [], []),
-    (35.0, 5.0, [], []),
-    (35.0, 98.0, [], []),
-    (27.5, 37.5, [], ["311", "321"]),
-    (41.5, 62.5, [], ["312", "322"]),
-    (None, 70.0, [], ["312"]),
+    (41.0, 64.0, [], []),
+    (27.0, 36.0, [], []),
+    (70.0, 90.0, [], []),
+    (43.5, 2.0, [], ["steam"]),
+    (26.5, 35.5, [], ["arid", "cool"]),
+    (41.75, 64.5, [], ["arid", "steam", "steam"]),
+    (None, 70.0, [], ["steam"]),
     (-999.0, -999.0, [], []),
-    (35.0, 50.0, [(5, "45", "55", "32", "38", "105", "both bands")], ["105", "105"]),
-    (-500.0, 50.0, [(6, "-999", "-999", "-999", "-300", "106", "minus 999 is a number")], ["106"]),
+    (35.0, 50.0, [TWIN], ["twin", "twin"]),
+    (-500.0, 50.0, [(50, "90", "90", "-999", "-450", "frost", "minus 999 is a number")], ["frost"]),
 ]
 
 
@@ -147,12 +148,12 @@ def test_shuffled_range_join_equals_broadcast(spark, bounds, averages):
 def test_cross_pairs_every_window_with_every_rule(spark):
     stats = _stats(spark, [(35.0, 50.0), (None, None), (41.0, 10.0)])
     crossed = rl.stats_cross_rules(stats, rules(spark, BASIC_RULES))
-    assert crossed.count() == 12
-    assert crossed.where(F.col("temperature_min") == -999).count() == 6
+    assert crossed.count() == 9
+    assert crossed.where(F.col("temperature_min") == -40).count() == 3
 
 
 def test_union_keeps_duplicates(spark):
-    table = rules(spark, BASIC_RULES + [(5, "45", "55", "32", "38", "105", "both")])
+    table = rules(spark, BASIC_RULES + [TWIN])
     matches = rl.union_matches(_stats(spark, [(35.0, 50.0)]), table).collect()
     assert len(matches) == 2 and matches[0] == matches[1]
     projected = rl.alert_projection(rl.union_matches(_stats(spark, [(35.0, 50.0)]), table))

@@ -16,7 +16,9 @@ from roomsense.operators.windows import window_averages
 from roomsense.sources.topics import READINGS_TOPIC, TEMPERATURE_ALERTS_TOPIC, TopicFolder
 from roomsense.streaming.alert_reader import AlertReaderJob
 from roomsense.streaming.day_table import DayTable
+from roomsense.streaming.late_data import LateDataJob
 from roomsense.streaming.reading_alerts import ReadingAlertJob, alerts_from_records, reading_alert_rows
+from roomsense.streaming.relay import TopicRelayJob
 from roomsense.streaming.replay import ReplayJob
 from roomsense.streaming.runner import run_to_end
 from roomsense.streaming.upserts import AlertStateUpsertJob, WindowStatsUpsertJob
@@ -30,12 +32,12 @@ GOLDEN_BATCHES = [
     [("12:00:10", 26, 20), ("12:01:45", 21, 50)],
     [("12:05:00", 35, 50)],
 ]
-A = {("11:59:30", "322"), ("12:00:00", "322"), ("12:00:30", "312"), ("12:00:30", "322")}
-B = {("11:59:30", "311"), ("12:00:30", "312"), ("12:00:30", "322"), ("12:01:00", "321")}
+A = {("11:59:30", "steam"), ("11:59:30", "arid"), ("12:00:00", "steam"), ("12:00:00", "arid"), ("12:00:30", "steam")}
+B = {("11:59:30", "arid"), ("12:00:30", "steam"), ("12:01:00", "cool")}
 EXPECTED = {
     "complete": [A, A, A, B, B],
-    "update": [A, set(), set(), {("12:01:00", "321")}, set()],
-    "append": [set(), set(), A, {("12:01:00", "321")}, set()],
+    "update": [A, set(), set(), {("12:01:00", "cool")}, set()],
+    "append": [set(), set(), A, {("12:01:00", "cool")}, set()],
 }
 
 
@@ -202,7 +204,7 @@ def test_large_rule_tables_match_in_streams(spark, tmp_path, mode):
     got = []
     stream.foreachBatch(lambda df, _: got.extend(df.collect())).start().awaitTermination()
     batch = match_bands(window_averages(usable_readings(source.read(spark, READINGS_TOPIC))), bands)
-    assert multiset(got) == multiset(batch.select("window_start", "rule_id", "value").collect()) and len(got) == 4
+    assert multiset(got) == multiset(batch.select("window_start", "rule_id", "value").collect()) and len(got) == 6
 
 
 def test_route_writes_each_row_to_its_topic(spark, tmp_path):
@@ -275,7 +277,7 @@ def test_fast_sensor_clock_drops_no_reading_in_time(spark, tmp_path, mode):
         available_now=True,
     )
     run_to_end(job.start(source.read_stream(spark, READINGS_TOPIC, max_files_per_trigger=1)))
-    averages = {r.window_start.strftime("%H:%M:%S"): r.t_avg for r in job.final_alerts(spark).where("code = '322'").collect()}
+    averages = {r.window_start.strftime("%H:%M:%S"): r.t_avg for r in job.final_alerts(spark).where("code = 'steam'").collect()}
     assert averages == {"11:59:30": 44.0, "12:00:00": 44.0}
 
 
@@ -288,3 +290,29 @@ def test_alert_reader_continues_where_it_stopped(spark, tmp_path):
         run_to_end(job.start(topics.read_stream(spark, TEMPERATURE_ALERTS_TOPIC)))
         seen.append((value, i != 1))
         assert sorted((r.value_text, r.decodable) for r in job.alerts(spark).collect()) == sorted(seen)
+
+
+def test_late_readings_are_counted_on_a_running_stream(spark, tmp_path):
+    source = TopicFolder(_fresh(tmp_path, "source"))
+    _stage(spark, source, GOLDEN_BATCHES)
+    job = LateDataJob(_fresh(tmp_path, "counts"), _fresh(tmp_path, "checkpoint"), available_now=True)
+    run_to_end(job.start(source.read_stream(spark, READINGS_TOPIC, max_files_per_trigger=1)))
+    # The 12:00:10 reading arrives after 12:02:10, when both of its windows are closed.
+    lost = job.dropped(spark, source.read(spark, READINGS_TOPIC)).collect()
+    got = {(r.window_start.strftime("%H:%M:%S"), r.readings, r.counted, r.dropped) for r in lost}
+    assert got == {("11:59:30", 2, 1, 1), ("12:00:00", 3, 2, 1)}
+
+
+def test_writers_of_one_topic_keep_each_others_records(spark, tmp_path):
+    target = TopicFolder(_fresh(tmp_path, "target"))
+    expected = []
+    for checkpoint, value in (("one", "a"), ("two", "b"), ("two", "b"), ("three", "b")):
+        source = TopicFolder(str(tmp_path / f"source-{value}"))
+        if not os.path.exists(source.root):
+            source.mirror_batch(records(spark, [value]), 0)
+        run_to_end(TopicRelayJob(target, "all", str(tmp_path / checkpoint), available_now=True).start(source.read_stream(spark, READINGS_TOPIC)))
+        # A restart from its checkpoint adds nothing; a new checkpoint adds its records once more.
+        expected = ["a", "b", "b"][: {"one": 1, "two": 2, "three": 3}[checkpoint]]
+        rows = target.read(spark, "all").collect()
+        assert sorted(bytes(r.value).decode() for r in rows) == expected
+    assert len({(r.partition, r.offset) for r in rows}) == 3

@@ -112,32 +112,3 @@ def test_publish_readings_round_trip(spark, tables):
             assert "timestamp" not in value
         else:
             assert value["timestamp"] == r.event_time.strftime("%Y-%m-%d %H:%M:%S")
-
-
-def test_watermark_report_matches_replay(spark, tables):
-    report = streams.watermark_late_data(spark, tables).collect()
-    readings = usable_readings(sensor_records(spark, tables)).where(F.col("event_time").isNotNull())
-    timed = readings.select("partition", "offset", "event_time", "broker_time").collect()
-    epoch = dt.datetime(1970, 1, 1)
-
-    def micros(ts):
-        return (ts - epoch) // dt.timedelta(microseconds=1)
-
-    batches = {}
-    for r in timed:
-        b = micros(r.broker_time) // 30_000_000
-        batches[b] = max(batches.get(b, r.event_time), r.event_time)
-    marks, running = {}, None
-    for b in sorted(batches):
-        marks[b] = None if running is None else running - dt.timedelta(seconds=10)
-        running = batches[b] if running is None else max(running, batches[b])
-    expected = Counter()
-    for r in timed:
-        mark = marks[micros(r.broker_time) // 30_000_000]
-        start_us = micros(r.event_time) // 30_000_000 * 30_000_000
-        for s in (start_us, start_us - 30_000_000):
-            end = epoch + dt.timedelta(microseconds=s + 60_000_000)
-            if mark is not None and end <= mark:
-                expected[(r.partition, r.offset, epoch + dt.timedelta(microseconds=s))] += 1
-    got = Counter((r.partition, r.offset, r.window_start) for r in report)
-    assert got == expected and len(got) > 0
