@@ -52,7 +52,8 @@ ARTICLE_ELEMENTS = frozenset(("article", "main"))
 def _label(tag: str, attributes: str) -> str:
     """The element's name and the words of its class, id and role.
 
-    ``+`` marks an article. ``-`` marks what surrounds one, ``~`` what does so by some of its words only.
+    ``+`` marks an article. ``-`` marks what surrounds one, ``~`` what does so by one of several names, and ``^`` what does
+    so by a part of a name only.
     """
     if tag in ("body", "html"):
         return tag
@@ -64,9 +65,10 @@ def _label(tag: str, attributes: str) -> str:
         return f"{label}-"
     if tag in ARTICLE_ELEMENTS:
         return f"{label}+"
-    if set().union(*(x for x in told if not x & STATE_WORDS)) & ASIDE_WORDS:
-        return f"{label}~" if words - ASIDE_WORDS else f"{label}-"
-    return label
+    named = [x for x in told if x & ASIDE_WORDS and not x & STATE_WORDS]
+    if not named:
+        return label
+    return label + ("^" if all(x - ASIDE_WORDS for x in named) else "~" if words - ASIDE_WORDS else "-")
 
 
 def text_slots(html: str) -> list[tuple[str, str]]:
@@ -104,19 +106,24 @@ def text_slots(html: str) -> list[tuple[str, str]]:
 
 
 def _surrounding(path: str, around: frozenset[str] | set[str] = frozenset()) -> bool:
-    """True for text beside an article; a heading group inside one belongs to it, and elements ``around`` it do not count."""
+    """True for text beside an article; elements ``around`` it do not count.
+
+    A heading group inside an article belongs to it, and so does an element of which only a part of a name speaks against it.
+    """
     labels = path.split("/")
     inside = next((i for i, x in enumerate(labels) if x.endswith("+")), len(labels))
     return any(
-        x.endswith(("-", "~")) and not (x.startswith("header") and i > inside) and not (x.endswith("~") and "/".join(labels[: i + 1]) in around)
+        x.endswith(("-", "~", "^"))
+        and not (i > inside and (x.startswith("header") or x.endswith("^")))
+        and not (x.endswith(("~", "^")) and "/".join(labels[: i + 1]) in around)
         for i, x in enumerate(labels)
     )
 
 
 def _outermost(path: str) -> str:
-    """The path down to the first element marked ``~``."""
+    """The path down to the first element marked ``~`` or ``^``."""
     labels = path.split("/")
-    return "/".join(labels[: next((i + 1 for i, x in enumerate(labels) if x.endswith("~")), 0)])
+    return "/".join(labels[: next((i + 1 for i, x in enumerate(labels) if x.endswith(("~", "^"))), 0)])
 
 
 def own_slots(slots: list[tuple[str, str]]) -> list[tuple[str, str]]:
@@ -125,7 +132,7 @@ def own_slots(slots: list[tuple[str, str]]) -> list[tuple[str, str]]:
     An element named by a word for surroundings and others is not one if the page's only main heading or only text is in it.
     """
     own = [slot for slot in slots if not _surrounding(slot[0])]
-    heads = [path for path, _ in slots if re.split(r"[.~+-]", path.rsplit("/", 1)[-1])[0] == "h1"]
+    heads = [path for path, _ in slots if re.split(r"[.~^+-]", path.rsplit("/", 1)[-1])[0] == "h1"]
     if not own or heads and all(map(_surrounding, heads)):
         around = {_outermost(path) for path in (heads or (path for path, _ in slots))}
         own = [slot for slot in slots if not _surrounding(slot[0], around)]
@@ -181,6 +188,11 @@ def align(wrapper: list[str], other: list[str]) -> list[str]:
     return fold(out) if len(out) > len(wrapper) else out
 
 
+def in_article(path: str) -> bool:
+    """True inside an ``article`` element, where all text is the article's, however many pages share it."""
+    return any(x.startswith("article") and x.endswith("+") for x in path.split("/"))
+
+
 def _place(path: str) -> str:
     """The path down to the innermost article or element with a class, id or role."""
     labels = path.split("/")
@@ -203,8 +215,9 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in range(0, batch.num_rows, 500):
             rows = batch.slice(first, 500)
             slots = [own_slots(text_slots(html or "")) for html in rows.column("html").to_pylist()]
-            found = [[{"name": f"{path}={blake2b(text.encode(errors='replace'), digest_size=8).hexdigest()}", "text": text} for path, text in page] for page in slots]
-            outlines = ["\n".join(x["name"] for x in page) for page in found]
+            digest = lambda text: "=" + blake2b(text.encode(errors="replace"), digest_size=8).hexdigest()
+            found = [[{"name": path if in_article(path) else path + digest(text), "text": text} for path, text in page] for page in slots]
+            outlines = ["\n".join(fold([x["name"] for x in page])) for page in found]
             yield pa.record_batch([rows.column("page_id"), rows.column("url"), pa.array(outlines, pa.string()), pa.array(found, pa.list_(pa.struct([("name", pa.string()), ("text", pa.string())])))], ["page_id", "url", "outline", "slots"])
 
 
@@ -227,7 +240,8 @@ def extract_articles(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``text`` is the article's blocks in page order, joined by line breaks, with character references decoded and
     white space collapsed; it is empty where a page has no article or null html. ``wrapper`` is the expression of
     the host's pages, one item a line, and ``template`` lists its texts that are not read. Pages without a host are
-    compared with no others. A page whose article elements hold nothing but such texts keeps them.
+    compared with no others. Text inside an ``article`` element is never template. A page whose ``main`` elements hold nothing
+    but such texts keeps them.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     parsed = pages.mapInArrow(_parse, "page_id long, url string, outline string, slots array<struct<name:string,text:string>>")

@@ -1,6 +1,7 @@
 """Article text of generated and hand-written pages."""
 
 import re
+import time
 from html import unescape
 
 from roomsense.llm.html_text import align, article_report, extract_articles, fold, text_slots
@@ -85,3 +86,21 @@ def test_names_of_containers_do_not_exclude_the_article(spark):
     ]
     assert _texts(spark, *((f"http://{i}/", page) for i, page in enumerate(pages))) == ["Title\nText"] * 5
     assert _texts(spark, ("http://a/", "<div class=ad>Buy</div><div class=comments><p>Nice</p></div>")) == [""]
+
+
+def test_text_that_articles_share_stays(spark):
+    """Invented articles of one site with the same lead, quote and lists, and element names that only hint at surroundings."""
+    page = lambda n: f"<nav>Home</nav><article><h1>Title {n}</h1><p class=lead>Same lead</p><p>Body {n}</p><blockquote>Quote</blockquote></article>"
+    assert _texts(spark, *((f"http://a/{n}", page(n)) for n in range(3))) == [f"Title {n}\nSame lead\nBody {n}\nQuote" for n in range(3)]
+    copies = "<article><h1>Title</h1><p>All the same but {}</p></article>"
+    assert _texts(spark, ("http://a/1", copies.format(1)), ("http://a/2", copies.format(2))) == ["Title\nAll the same but 1", "Title\nAll the same but 2"]
+    named = "<article><section class=related-work><p>Work</p></section><ul class=share-prices><li>9.5</ul><div class='comments list'>Nice</div><p>End</p></article>"
+    assert _texts(spark, ("http://a/", named)) == ["Work\n9.5\nEnd"]
+
+
+def test_pages_of_many_equal_cells_are_aligned_quickly(spark):
+    """Invented tables; aligning every cell with every other would take minutes."""
+    page = lambda n: f"<div class=text><h1>Title {n}</h1><table>{'<tr><td>0' * 20_000}</table></div>"
+    begun = time.monotonic()
+    got = _texts(spark, ("http://a/1", page(1)), ("http://a/2", page(2)))
+    assert time.monotonic() - begun < 20 and [t.split("\n")[0] for t in got] == ["Title 1", "Title 2"]
