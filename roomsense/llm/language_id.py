@@ -87,12 +87,12 @@ def fit_language_model(labelled: DataFrame, *, per_language: int = 500, snippets
     The sample is bounded: about ``per_language`` documents of each language, chosen by hash, with ``snippets``
     runs of at most ``width`` characters from anywhere in each. A fifth of the sample is left out of the
     gradient steps; on it the probabilities are sharpened to fit, and the rejection threshold is set where at
-    most the share ``misses`` of rightly named snippets falls below it, and never above 0.4. Rows without text or language are left out.
+    most the share ``misses`` of rightly named snippets falls below it, and never above 0.4. Rows without text or language are left out; if none is left, the model knows no language.
     """
     known = labelled.where("text is not null and lang is not null")
     counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        raise ValueError("no labelled texts to learn from")
+        return LanguageModel([], np.zeros((0, ROWS), np.float32), np.zeros(0), 1.0, 0.0)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])[F.col("lang")]
     chance = lambda *key: F.pmod(F.xxhash64("doc_id", *key), F.lit(1 << 20)) / (1 << 20)
     start = lambda i: (chance(F.lit(i)) * F.greatest(F.char_length("text") - width + 1, F.lit(1))).cast("int") + 1
@@ -143,7 +143,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (its probability) and ``rejected`` (columns of these names are replaced).
 
     Only the whole ``text`` counts. A text that is null or has no letter is ``und`` with score 0 and rejected;
-    others get the likeliest language, and are rejected where its probability is below the model's threshold.
+    others get the likeliest language, and are rejected where its probability is below the model's threshold. Under a
+    model that knows no language every text is ``und``.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
 
@@ -152,7 +153,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             texts = batch.column("text")
             worded = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
-            odds = _scores(texts, model)
+            worded &= bool(model.languages)
+            odds = _scores(texts, model) if model.languages else np.zeros((len(texts), 1))
             best = np.where(worded, odds.argmax(axis=1), len(model.languages))
             score = np.where(worded, odds.max(axis=1), 0.0)
             added = [pa.array(names[best], pa.string()), pa.array(score), pa.array(~worded | (score < model.threshold))]

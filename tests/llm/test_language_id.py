@@ -27,3 +27,10 @@ def test_odd_texts(spark, data_root):
     assert [r.rejected for r in got[:5]] == [True, True, True, False, False]
     assert got[5] == got[6] and got[5].lang_pred in model.languages and got[3].text == text * 300
     assert identify_languages(docs.limit(0), model).count() == 0
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    for labelled in (docs, docs.limit(0)):
+        found = identify_languages(docs, fit_language_model(labelled)).collect()
+        assert [(r.lang_pred, r.score, r.rejected) for r in found] == [("und", 0.0, True)] * 2
