@@ -178,7 +178,8 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     apart = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
     asking = index.select("token", "node").join(own, "node").join(matrix, "token").where(further & apart)
     asking = asking.groupBy("node", "needed", "family", "block").agg(F.count("*").alias("common")).where("common >= needed")
-    links = links.union(_links(members, stored(asking.select("node", "family", "block"), "queries"), percent, within=False))
+    # Stored on its own, so that no task runs two Python workers at once.
+    links = links.union(stored(_links(members, stored(asking.select("node", "family", "block"), "queries"), percent, within=False), "far-links"))
 
     groups = unique.join(connected_components(links), "node", "left")
     groups = groups.select("n", "k1", "k2", F.coalesce("component", "node").alias("component_id"))

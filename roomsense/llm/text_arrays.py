@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+#: Bytes of text worked on at once; arrays of eight and more times this size live in every worker.
+BLOCK_BYTES = 512 << 10
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -34,16 +35,18 @@ _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 _PLACES = mixed(np.arange(301, 333, dtype=np.uint64)) | np.uint64(1)
 
 
-@lru_cache(maxsize=2)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+_block_powers = lru_cache(maxsize=2)(_powers)
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for the first ``n`` numbers i."""
-    return _powers(base, BLOCK_BYTES if n <= BLOCK_BYTES else 1 << (n - 1).bit_length())[:n]
+    """``base ** i`` modulo 2**64 for the first ``n`` numbers i; kept for blocks, but not for longer texts."""
+    return _block_powers(base, BLOCK_BYTES + 1)[:n] if n <= BLOCK_BYTES + 1 else _powers(base, n)
 
 
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
