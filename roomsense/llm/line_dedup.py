@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm.storage import stored
+from roomsense.llm.storage import stored, unused_name
 from roomsense.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\f\r"
@@ -59,13 +59,14 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 20, min_docs: int = 3
     A null or empty text is one empty line; its ``text`` is then empty. Every input row gives one row.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    bitmaps = line_keep_bitmaps(docs, min_chars=min_chars, min_docs=min_docs).withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
-    rows = docs.join(bitmaps, (docs.doc_id == F.col("_doc")) & (F.xxhash64(docs.text) == F.col("_version")), "left")
-    stays = lambda line, i: F.getbit(F.coalesce(F.col("keep")[F.shiftright(i, 6)], F.lit(-1).cast("long")), i.bitwiseAND(63)) == 1
+    doc, version, keep, left = (unused_name(docs, name) for name in ("doc", "version", "keep", "left"))
+    bitmaps = line_keep_bitmaps(docs, min_chars=min_chars, min_docs=min_docs).toDF(doc, version, keep)
+    rows = docs.join(bitmaps, (docs.doc_id == F.col(doc)) & (F.xxhash64(docs.text) == F.col(version)), "left")
+    stays = lambda line, i: F.getbit(F.coalesce(F.col(keep)[F.shiftright(i, 6)], F.lit(-1).cast("long")), i.bitwiseAND(63)) == 1
     lines = _lines(F.col("text"))
-    kept = F.when(F.col("keep").isNull(), lines).otherwise(F.filter(lines, stays))
-    rows = rows.withColumn("_kept", kept).withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": (F.size(lines) - F.size("_kept")).cast("long")})
-    return rows.withColumn("text", F.array_join("_kept", "\n")).select(*docs.columns, "n_lines", "n_dropped")
+    kept = F.when(F.col(keep).isNull(), lines).otherwise(F.filter(lines, stays))
+    rows = rows.withColumn(left, kept).withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": (F.size(lines) - F.size(left)).cast("long")})
+    return rows.withColumn("text", F.array_join(left, "\n")).select(*docs.columns, "n_lines", "n_dropped")
 
 
 def shared_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:

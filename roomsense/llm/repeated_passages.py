@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomsense.llm.storage import stored
+from roomsense.llm.storage import stored, unused_name
 from roomsense.llm.text_arrays import byte_sums, mixed, run_hashes, text_blocks
 from roomsense.sources.tables import read_table
 
@@ -129,7 +129,7 @@ def _compare_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
-    Columns of these names are replaced; ``version`` and ``runs`` are used inside and left out of the result.
+    Columns of these names are replaced.
 
     A byte of ``text`` in UTF-8 is removed if a run of ``window`` bytes that covers it also starts earlier: in a
     smaller ``doc_id``, or before in the same text. Runs are judged on the input, not on what is left, and never
@@ -138,9 +138,10 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_character
     Null texts are empty. Repeated rows are one document and are cut alike; rows without an id stay whole and
     remove nothing from others.
     """
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "version", "runs")
-    docs = docs.withColumn("version", F.shiftleft(F.xxhash64("text").bitwiseAND(0x7FFF), 48))
-    known = docs.where("doc_id is not null")
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
+    doc_name, version_name, runs_name = (unused_name(docs, name) for name in ("doc", "version", "runs"))
+    version = F.shiftleft(F.xxhash64("text").bitwiseAND(0x7FFF), 48)
+    known = docs.where("doc_id is not null").select("doc_id", "text", version.alias("version"))
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,19 +174,19 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_character
                 yield pa.record_batch([pa.array(token), pa.array(ids[first + text]), pa.array(place), lists], ["token", "doc_id", "place", "runs"])
 
     stretches = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("token", "place", "number")).alias("stretches"))
-    texts = known.join(stretches.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc")).select(F.col("_doc").alias("doc_id"), "version", "text", "stretches")
+    texts = known.withColumn("doc_id", F.col("doc_id").cast("long")).join(stretches, "doc_id").select("doc_id", "version", "text", "stretches")
     partial = texts.mapInArrow(runs, "token long, doc_id long, place long, runs array<long>").repartition("token").sortWithinPartitions("token", "doc_id", "place")
     partial = partial.mapInArrow(_compare_runs, "doc_id long, place long, number long")
     removed = found.where("not open").select("doc_id", "place", "number").union(partial)
-    removed = removed.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("place", "number")).alias("runs"))
+    removed = removed.groupBy(F.col("doc_id").alias(doc_name)).agg(F.collect_list(F.struct("place", "number")).alias(runs_name))
 
-    columns = [c for c in docs.columns if c != "version"]
+    columns = docs.columns
     added = [T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
-            for text, version, spans in zip(batch.column("text"), batch.column("version").to_pylist(), batch.column("runs")):
+            for text, version, spans in zip(batch.column("text"), batch.column(version_name).to_pylist(), batch.column(runs_name)):
                 data = (text.as_py() or "").encode()
                 spans = spans.values
                 if spans is not None and len(spans):
@@ -207,9 +208,10 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_character
             numbers = [pa.array(x, pa.int64()) for x in zip(*counts)] or [pa.array([], pa.int64())] * 3
             yield pa.record_batch([*(batch.column(c) for c in columns), pa.array(kept, pa.binary()), *numbers], [*columns, *(f.name for f in added)])
 
-    cuttable = known.join(removed, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    cuttable = cuttable.unionByName(docs.where("doc_id is null").withColumn("runs", F.lit(None).cast(cuttable.schema["runs"].dataType)))
-    return cuttable.mapInArrow(cut, T.StructType([*(f for f in docs.schema if f.name != "version"), *added]))
+    docs = docs.withColumn(version_name, version)
+    cuttable = docs.where("doc_id is not null").join(removed, F.col("doc_id") == F.col(doc_name), "left").drop(doc_name)
+    cuttable = cuttable.unionByName(docs.where("doc_id is null").withColumn(runs_name, F.lit(None).cast(cuttable.schema[runs_name].dataType)))
+    return cuttable.mapInArrow(cut, T.StructType([*docs.drop(version_name).schema, *added]))
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,3 +13,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = run_folder(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` already has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

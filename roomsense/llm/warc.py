@@ -19,6 +19,8 @@ MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 PAGE = "<urn:page:"
+#: What revisit records say of themselves: their payload is that of the record they refer to.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _header(name: str, value: Column) -> Column:
@@ -50,6 +52,7 @@ def write_pages(pages: DataFrame, folder: str, *, least_bytes: int = 100) -> Non
         _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Refers-To", F.when(revisit, name(F.col("first")))),
+        _header("WARC-Profile", F.when(revisit, PROFILE)),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         _header("Content-Type", F.lit("application/http; msgtype=response")),
         _header("Content-Length", F.octet_length(block)),

@@ -18,6 +18,14 @@ def test_stages(spark, data_root):
         assert packed.select("doc_id").distinct().count() == counts[4]
 
 
+def test_columns_with_names_used_inside(spark):
+    """Invented copies, with columns named like those that the stages work with."""
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(i, text, "keep", "version") for i in (1, 2)], "doc_id long, text string, _version string, version string")
+    got = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert got == [(1, text, "keep", "version")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:

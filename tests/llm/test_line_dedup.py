@@ -35,10 +35,11 @@ def test_matches_plain_version(spark):
         (1, f"{a}\nown\n{b}"), (2, f"  {a.upper()}\t\n\n{a}"), (3, f"{a}\n{e}\r"), (4, b), (5, f"{b}\n"), (5, f"{b}\n"),
         (6, None), (7, ""), (None, a), (8, "\n".join(["pad"] * 130 + [a] + ["tail"])), (9, "x\n" * 200 + a), (9, "short\nlines"),
     ]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"n_lines": F.lit(1), "keep": F.lit("x"), "key": F.lit(1)})
-    got = drop_shared_lines(docs.drop("keep")).select("doc_id", "text", "n_lines", "n_dropped").collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"n_lines": F.lit(1), "keep": F.lit("x"), "key": F.lit(1), "doc": F.lit(2), "version": F.lit("v"), "left": F.lit(3)})
+    got = drop_shared_lines(docs).select("doc_id", "text", "n_lines", "n_dropped").collect()
     assert sorted(map(tuple, got), key=str) == expected(rows)
-    assert drop_shared_lines(docs.drop("keep").limit(0)).count() == 0
+    assert drop_shared_lines(docs).select("keep", "key", "doc", "version", "left").distinct().collect() == [("x", 1, 2, "v", 3)]
+    assert drop_shared_lines(docs.limit(0)).count() == 0
 
 
 def test_report_over_tables(spark, data_root):

@@ -44,7 +44,8 @@ def test_small_alphabets(spark, window, letters):
 def test_odd_rows(spark):
     long = "".join(random.Random(1).choices("abcdefgh", k=300))
     rows = [(None, long), (2, long), (2, long), (3, long[50:] + "x"), (3, "another text"), (None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, "x", "y", "z", "v") for r in rows], "doc_id long, text string, stretches string, doc string, runs string, version string")
+    assert cut_repeated_passages(docs).select("stretches", "doc", "runs", "version").distinct().collect() == [("x", "y", "z", "v")]
     got = sorted((str(r.doc_id), r.n_bytes, r.n_removed) for r in cut_repeated_passages(docs).collect())
     assert got == [("2", 300, 0), ("2", 300, 0), ("3", 12, 0), ("3", 251, 250), ("None", 0, 0), ("None", 300, 0)]
     assert cut_repeated_passages(docs.limit(0)).count() == 0
