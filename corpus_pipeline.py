@@ -16,7 +16,7 @@ from roomsense.llm.line_dedup import drop_shared_lines
 from roomsense.llm.packing import pack_documents
 from roomsense.llm.repeated_passages import cut_repeated_passages
 from roomsense.llm.similarity_join import similar_documents
-from roomsense.llm.storage import stored
+from roomsense.llm.storage import stored, unused_name
 from roomsense.llm.tokens import tokenizer_file
 from roomsense.sources.tables import read_table
 
@@ -46,7 +46,8 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles agree by 80 percent; documents without words or id stay."""
     first = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_version", F.xxhash64("text")).dropDuplicates(["doc_id", "_version"])
+    version = unused_name(docs, "version")
+    kept = docs.join(first, "doc_id", "left_semi").withColumn(version, F.xxhash64("text")).dropDuplicates(["doc_id", version])
     return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
