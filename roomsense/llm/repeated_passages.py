@@ -139,9 +139,12 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_character
     remove nothing from others.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    doc_name, version_name, runs_name = (unused_name(docs, name) for name in ("doc", "version", "runs"))
-    version = F.shiftleft(F.xxhash64("text").bitwiseAND(0x7FFF), 48)
-    known = docs.where("doc_id is not null").select("doc_id", "text", version.alias("version"))
+    columns = docs.columns
+    added = [T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]
+    schema = T.StructType([*docs.schema, *added])
+    doc_name, version_name, runs_name, stretches_name = (unused_name(docs, name) for name in ("doc", "version", "runs", "stretches"))
+    docs = docs.withColumn(version_name, F.shiftleft(F.xxhash64("text").bitwiseAND(0x7FFF), 48))
+    known = docs.where("doc_id is not null")
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +156,8 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_character
                     ["token", "context", "doc_id", "place", "number"],
                 )
 
-    found = known.where("text is not null").select(F.col("doc_id").cast("long"), "version", "text").mapInArrow(anchors, "token long, context long, doc_id long, place long, number long")
+    texts = known.where("text is not null").select(F.col("doc_id").cast("long"), F.col(version_name).alias("version"), "text")
+    found = texts.mapInArrow(anchors, "token long, context long, doc_id long, place long, number long")
     order = ["token", "context", "doc_id", "place"]
     found = found.repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(found.mapInArrow(_compare_neighbours, "token long, doc_id long, place long, number long, open boolean"), "anchors")
@@ -161,9 +165,9 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_character
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The hash of every run of ``window`` bytes in the stretches listed for each text."""
         for batch in batches:
-            ids, versions = (batch.column(c).to_numpy() for c in ("doc_id", "version"))
+            ids, versions = (batch.column(c).to_numpy() for c in (doc_name, version_name))
             for first, end, data, offsets in text_blocks(batch.column("text")):
-                lists = batch.column("stretches").slice(first, end - first)
+                lists = batch.column(stretches_name).slice(first, end - first)
                 token, place, number = (x.to_numpy() for x in lists.flatten().flatten())
                 text = np.repeat(np.arange(end - first), lists.value_lengths().to_numpy())
                 own = (place & ~PLACE) == versions[first + text]
@@ -173,16 +177,13 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_character
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.insert(number, 0, 0)), pa.int32()), pa.array(hashes))
                 yield pa.record_batch([pa.array(token), pa.array(ids[first + text]), pa.array(place), lists], ["token", "doc_id", "place", "runs"])
 
-    stretches = found.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("token", "place", "number")).alias("stretches"))
-    texts = known.withColumn("doc_id", F.col("doc_id").cast("long")).join(stretches, "doc_id").select("doc_id", "version", "text", "stretches")
-    partial = texts.mapInArrow(runs, "token long, doc_id long, place long, runs array<long>").repartition("token").sortWithinPartitions("token", "doc_id", "place")
+    stretches = found.where("open").groupBy(F.col("doc_id").alias(doc_name)).agg(F.collect_list(F.struct("token", "place", "number")).alias(stretches_name))
+    # With all their columns, the documents are moved once for this join and the last one.
+    partial = known.join(stretches, F.col("doc_id") == F.col(doc_name)).mapInArrow(runs, "token long, doc_id long, place long, runs array<long>").repartition("token").sortWithinPartitions("token", "doc_id", "place")
     partial = partial.mapInArrow(_compare_runs, "doc_id long, place long, number long")
     removed = found.where("not open").select("doc_id", "place", "number").union(partial)
     removed = removed.groupBy(F.col("doc_id").alias(doc_name)).agg(F.collect_list(F.struct("place", "number")).alias(runs_name))
 
-    columns = docs.columns
-    added = [T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]
-
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, counts = [], []
@@ -208,10 +209,9 @@ def cut_repeated_passages(docs: DataFrame, *, window: int = 100, whole_character
             numbers = [pa.array(x, pa.int64()) for x in zip(*counts)] or [pa.array([], pa.int64())] * 3
             yield pa.record_batch([*(batch.column(c) for c in columns), pa.array(kept, pa.binary()), *numbers], [*columns, *(f.name for f in added)])
 
-    docs = docs.withColumn(version_name, version)
-    cuttable = docs.where("doc_id is not null").join(removed, F.col("doc_id") == F.col(doc_name), "left").drop(doc_name)
+    cuttable = known.join(removed, F.col("doc_id") == F.col(doc_name), "left").drop(doc_name)
     cuttable = cuttable.unionByName(docs.where("doc_id is null").withColumn(runs_name, F.lit(None).cast(cuttable.schema[runs_name].dataType)))
-    return cuttable.mapInArrow(cut, T.StructType([*docs.drop(version_name).schema, *added]))
+    return cuttable.mapInArrow(cut, schema)
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
