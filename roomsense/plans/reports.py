@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomsense.operators import incidents
+from roomsense.operators import alert_changes, incidents, last_known
 from roomsense.operators.archive import archived_readings
 from roomsense.operators.outliers import unusual_readings as _unusual_readings
 from roomsense.operators.rules import rule_alerts
@@ -111,3 +111,44 @@ days AS (SELECT window_start::DATE AS day, count(*) AS windows FROM ({WINDOW_AVE
 SELECT r.id AS rule_id, d.day, r.code, d.windows, coalesce(f.n, 0) AS windows_fired, coalesce(f.n, 0) / d.windows AS fired_share
 FROM days d CROSS JOIN alert_rules r LEFT JOIN fired f ON f.rule_id = r.id AND f.day = d.day
 """
+
+
+def sensor_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An hourly series per sensor with its last known values carried forward, for charts, comparisons and forecasts."""
+    return last_known.sensor_timeline(live_readings(spark, tables_dir), sensor_records(spark, tables_dir))
+
+
+# The newest non-null value of each metric, to be read over rows of timed readings.
+LAST_VALUES = ", ".join(
+    f"arg_max({m}, epoch_us(event_time)::HUGEINT * 10000000000 + {m}) FILTER (WHERE {m} IS NOT NULL) AS {m}" for m in ("temperature", "humidity")
+)
+
+SENSOR_TIMELINE_SQL = READINGS_CTE + f""",
+span AS (SELECT min(broker_time) AS low, max(broker_time) AS high FROM raw_records WHERE topic = 'bldg.sensor-readings'),
+hours AS (
+  SELECT hour FROM (SELECT unnest(generate_series(date_trunc('hour', low), high, INTERVAL 1 HOUR)) AS hour FROM span), span WHERE hour >= low)
+SELECT sensor_id, hour, {LAST_VALUES}, max(event_time) AS last_reported
+FROM readings JOIN hours ON event_time <= hour GROUP BY sensor_id, hour
+"""
+
+
+def late_alert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts that late readings would add or take back, to judge what is lost when they are dropped."""
+    return alert_changes.late_alert_changes(live_readings(spark, tables_dir), rules_text(spark, tables_dir))
+
+
+LATE_ALERT_CHANGES_SQL = READINGS_CTE + stats_cte() + ",\n" + RULE_BANDS_CTE + """,
+vals AS (
+  SELECT w_us, metric, CASE WHEN metric = 'temperature' THEN temperature ELSE humidity END AS value,
+         coalesce(epoch_us(broker_time) < w_us + 70000000, false) AS on_time
+  FROM window_pairs, (VALUES ('humidity'), ('temperature')) m(metric)),
+averages AS (
+  SELECT make_timestamp(w_us) AS window_start, metric, avg(value) FILTER (on_time) AS on_time_avg, avg(value) AS final_avg,
+         count(value) FILTER (NOT on_time) AS late_values
+  FROM vals GROUP BY ALL),
+tested AS (
+  SELECT a.*, b.rule_id, b.code, coalesce(on_time_avg > lo AND on_time_avg < hi, false) AS early, coalesce(final_avg > lo AND final_avg < hi, false) AS final
+  FROM averages a JOIN live_bands b USING (metric))
+SELECT window_start, rule_id, metric, CASE WHEN final THEN 'missed' ELSE 'withdrawn' END AS change, on_time_avg, final_avg, late_values, code
+FROM tested WHERE early <> final
+"""

@@ -31,6 +31,7 @@ from roomsense.streaming.archive import ReadingsArchiveJob
 from roomsense.streaming.reading_alerts import ReadingAlertJob, alerts_from_records
 from roomsense.streaming.relay import TopicRelayJob
 from roomsense.streaming.runner import bounded_partitions, run_to_end, start_query
+from roomsense.streaming.sensor_status import SensorStatusJob
 from roomsense.streaming.sinks import BatchLog, show_batch
 from roomsense.streaming.upserts import AlertStateUpsertJob, WindowStatsUpsertJob
 from roomsense.streaming.windowed import ALERT_COLUMNS, WindowedAlertJob
@@ -164,6 +165,27 @@ SELECT day, partition, "offset", broker_time, sensor_id, event_time, temperature
 """
 
 
+def sensor_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per sensor with its last known values, for a live overview."""
+    run = run_folder(spark, "sensor-status")
+    job = SensorStatusJob(f"{run}/table", f"{run}/checkpoint", available_now=True, state_partitions=bounded_partitions(spark))
+    run_to_end(job.start(readings_stream(spark, tables_dir)))
+    return job.status(spark)
+
+
+SENSOR_STATUS_SQL = READINGS_CTE + """,
+timed AS (SELECT * FROM readings WHERE event_time IS NOT NULL),
+newest AS (
+  SELECT *, max(event_time) FILTER (WHERE temperature IS NOT NULL) OVER s AS temperature_at,
+         max(event_time) FILTER (WHERE humidity IS NOT NULL) OVER s AS humidity_at
+  FROM timed WINDOW s AS (PARTITION BY sensor_id))
+SELECT sensor_id, max(event_time) AS last_reported,
+       max(temperature) FILTER (WHERE event_time = temperature_at) AS temperature, any_value(temperature_at) AS temperature_at,
+       max(humidity) FILTER (WHERE event_time = humidity_at) AS humidity, any_value(humidity_at) AS humidity_at
+FROM newest GROUP BY sensor_id
+"""
+
+
 def shared_alert_topic(spark: SparkSession, tables_dir: str, topic: str = "bldg.alerts") -> DataFrame:
     """The three alert topics copied into one topic by three streams that run side by side."""
     run = run_folder(spark, "shared-topic")
