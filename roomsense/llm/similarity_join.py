@@ -101,20 +101,9 @@ def _join_block(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _links(members: DataFrame, queries: DataFrame, percent: int, *, within: bool) -> DataFrame:
-    """Links between the documents of ``queries(node, family, block)`` and the blocks they ask.
-
-    With ``within``, members are also compared with their own block, whether or not others ask it.
-    """
-    shares = queries.groupBy("family", "block").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("shares"))
-    blocks = members.join(shares, ["family", "block"], "left" if within else "inner")
-    share = F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1))
-    stay = blocks.select("family", "block", share.alias("share"), "node", "shingles", F.lit(True).alias("member"))
-    stay = stay.withColumn("asks", (F.col("share") == 0) & F.lit(within))
-    asks = queries.join(shares, ["family", "block"]).withColumn("share", F.pmod(F.xxhash64("node"), "shares").cast("int"))
-    asks = asks.join(members.select("node", "shingles"), "node")
-    asks = asks.select("family", "block", "share", "node", "shingles", F.lit(False).alias("member"), F.lit(True).alias("asks"))
-    return stay.union(asks).groupBy("family", "block", "share").applyInArrow(lambda table: _join_block(table, percent), "a long, b long")
+def _links(sent: DataFrame, percent: int) -> DataFrame:
+    """Links found where ``sent(family, block, share, node, shingles, member, asks)`` brings documents together."""
+    return sent.groupBy("family", "block", "share").applyInArrow(lambda table: _join_block(table, percent), "a long, b long")
 
 
 def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -151,24 +140,27 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     least = lambda n: F.ceil(n * percent / 100)
     family = index.groupBy("node").agg(F.count("*").alias("common"), F.max_by("token", F.struct("holders", "token")).alias("family"))
     family = family.join(unique.select("node", "k1", F.least(F.lit(COMMON), least(least(F.col("n")))).alias("needed")), "node").where("common >= needed")
-    blocks = family.groupBy("family").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"))
+    blocks = family.groupBy("family").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("blocks"), (F.count("*") == 1).alias("alone"))
     family = family.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    family = family.select(F.col("node").alias("doc_id"), "k1", "needed", "family", "block", "blocks")
+    family = family.select(F.col("node").alias("doc_id"), "k1", "needed", "family", "block", "blocks", "alone")
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in text_blocks(batch.column("text")):
                 found, rows = shingle_sets(data, offsets, words), batch.slice(start, end - start)
                 same = pa.array([_signature(s)[1] == k for s, k in zip(found, rows.column("k1").to_pylist())])
-                kept = [rows.column(c) for c in ("doc_id", "needed", "family", "block", "blocks")]
-                yield pa.record_batch([*kept, _lists([s.view(np.int64) for s in found])], ["node", "needed", "family", "block", "blocks", "shingles"]).filter(same)
+                kept = [rows.column(c) for c in ("doc_id", "needed", "family", "block", "blocks", "alone")]
+                names = ["node", "needed", "family", "block", "blocks", "alone", "shingles"]
+                yield pa.record_batch([*kept, _lists([s.view(np.int64) for s in found])], names).filter(same)
 
     # The same join at every size: what a small input would broadcast grows with the documents.
     texts = docs.join(family.hint("merge"), "doc_id").withColumn("version", F.xxhash64("text")).dropDuplicates(["doc_id", "k1", "version"])
-    members = stored(texts.mapInArrow(sets, "node long, needed long, family long, block int, blocks int, shingles array<long>"), "groups")
+    members = stored(texts.mapInArrow(sets, "node long, needed long, family long, block int, blocks int, alone boolean, shingles array<long>"), "groups")
 
-    following = members.where("blocks > 1").select("node", "family", F.pmod(F.col("block") + 1, "blocks").alias("block"))
-    links = stored(_links(members, following, percent, within=True), "near-links")
+    # Every block is compared with itself and the next one, both of about MEMBERS documents, so one task takes both.
+    sent = lambda rows, block, member: rows.select("family", block.alias("block"), F.lit(0).alias("share"), "node", "shingles", F.lit(member).alias("member"), F.lit(True).alias("asks"))
+    following = sent(members.where("blocks > 1"), F.pmod(F.col("block") + 1, "blocks"), False)
+    links = stored(_links(sent(members.where("not alone"), F.col("block"), True).union(following), percent), "near-links")
     joined = members.drop("shingles").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     joined = stored(joined, "joined")
     held = joined.groupBy("family", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -178,8 +170,15 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     apart = (F.col("low") != F.col("component")) | (F.col("high") != F.col("component"))
     asking = index.select("token", "node").join(own, "node").join(matrix, "token").where(further & apart)
     asking = asking.groupBy("node", "needed", "family", "block").agg(F.count("*").alias("common")).where("common >= needed")
+    asking = stored(asking.select("node", "family", "block"), "queries")
+    shares = asking.groupBy("family", "block").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("shares"))
+    share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    asked = joined.join(shares, ["family", "block"]).select("node", "family", "block", share.alias("share"), F.lit(True).alias("member"))
+    asking = asking.join(shares, ["family", "block"]).select("node", "family", "block", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), F.lit(False).alias("member"))
+    # Places are told first, so that the shingles are moved by document and then to their places, and no further.
+    sent = asked.union(asking).distinct().withColumn("asks", ~F.col("member")).join(members.select("node", "shingles"), "node")
     # Stored on its own, so that no task runs two Python workers at once.
-    links = links.union(stored(_links(members, stored(asking.select("node", "family", "block"), "queries"), percent, within=False), "far-links"))
+    links = links.union(stored(_links(sent, percent), "far-links"))
 
     groups = unique.join(connected_components(links), "node", "left")
     groups = groups.select("n", "k1", "k2", F.coalesce("component", "node").alias("component_id"))
