@@ -175,8 +175,9 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
     asked = joined.join(shares, ["family", "block"]).select("node", "family", "block", share.alias("share"), F.lit(True).alias("member"))
     asking = asking.join(shares, ["family", "block"]).select("node", "family", "block", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), F.lit(False).alias("member"))
-    # Places are told first, so that the shingles are moved by document and then to their places, and no further.
-    sent = asked.union(asking).distinct().withColumn("asks", ~F.col("member")).join(members.select("node", "shingles"), "node")
+    # Places are stored before shingles are sent there: with their size known, all shingles are not shuffled for a few places.
+    places = stored(asked.union(asking).distinct().withColumn("asks", ~F.col("member")), "places")
+    sent = places.join(members.select("node", "shingles"), "node")
     # Stored on its own, so that no task runs two Python workers at once.
     links = links.union(stored(_links(sent, percent), "far-links"))
 
