@@ -19,7 +19,7 @@ from roomsense.streaming.day_table import DayTable
 from roomsense.streaming.late_data import LateDataJob
 from roomsense.streaming.reading_alerts import ReadingAlertJob, alerts_from_records, reading_alert_rows
 from roomsense.streaming.relay import TopicRelayJob
-from roomsense.streaming.replay import ReplayJob
+from roomsense.streaming.replay import ReplayJob, replayed
 from roomsense.streaming.runner import run_to_end
 from roomsense.streaming.upserts import AlertStateUpsertJob, WindowStatsUpsertJob
 from roomsense.streaming.windowed import WindowedAlertJob
@@ -141,6 +141,22 @@ def test_capped_replay(spark, tmp_path):
     assert [r.batch_id for r in progress] == list(range(len(progress)))
 
 
+def test_replays_side_by_side(spark, tmp_path):
+    jobs = []
+    for lane, sizes in enumerate([(3, 2), (), (4,)]):
+        job = ReplayJob(_fresh(tmp_path, f"progress-{lane}"), _fresh(tmp_path, f"checkpoint-{lane}"))
+        for batch, size in enumerate(sizes):
+            batch_records = records(spark, [reading_json(i, "2024-01-01 12:00:00", 20, 50) for i in range(size)])
+            # A batch that runs again after a failure still counts once.
+            for _ in range(2):
+                job._write_batch(batch_records, batch)
+        jobs.append(job)
+    got = replayed(spark, jobs).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.records) for r in got] == [(0, 3), (1, 2), (2, 4)]
+    times = records(spark, ["{}"]).select("timestamp").first()
+    assert got[0].first_broker_time == times.timestamp
+
+
 def test_upserts_do_not_depend_on_the_split(spark, tmp_path):
     source = TopicFolder(_fresh(tmp_path, "source"))
     _stage(spark, source, GOLDEN_BATCHES)
