@@ -1,8 +1,9 @@
-"""Exact BM25 top-k search with block-max pruning, shard by shard, under the statistics of all documents.
+"""Exact BM25 top-k search, shard by shard, under the statistics of all documents.
 
-Queries go out in blocks of bounded number. Each task indexes its documents for the words of the block, with the
-highest score a word can reach in every run of neighbouring documents. A query opens runs from the most promising
-one on, until none left can reach its k-th best score so far.
+Queries go out in blocks of bounded number. Each task indexes its documents for the words of the block. A long query
+holds most of the frequent words, so these are scored for many queries at once, as a product of matrices in single
+precision; rarer words come from their postings. Maxima over runs of neighbouring documents then show which documents
+can be among the best ``k``, and only those are scored again, in double precision.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from roomsense.llm.storage import stored
 from roomsense.llm.text_arrays import text_blocks, word_hashes
 from roomsense.sources.tables import read_table
 
-QUERIES, SHARD, RUN = 4096, 20_000, 64
+QUERIES, SHARD, RUN = 16_384, 20_000, 64
+#: Queries scored at once, and the most words that go through matrices: those held by one document in ``SPREAD``.
+TOGETHER, FREQUENT, SPREAD = 64, 1024, 16
+#: More than single precision can change between two sums of ``FREQUENT`` scores.
+SLACK = 2e-4
 K1, B = 1.2, 0.75
 
 
@@ -56,37 +61,53 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class ShardIndex:
-    """The scores that words give to the documents of one shard, and their maxima in each run of ``RUN`` documents."""
+    """The scores that words give to the documents of one shard, by document and by word."""
 
     def __init__(self, ids: np.ndarray, words: np.ndarray, rows: np.ndarray, scores: np.ndarray, vocabulary: int):
-        order = np.lexsort((rows, words))
-        self.ids, self.rows, self.scores = ids, rows[order], scores[order]
-        words, run = words[order], self.rows // RUN
-        self.first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (run[1:] != run[:-1]))) if len(words) else np.zeros(0, np.int64)
-        self.size = np.diff(np.append(self.first, len(words)))
-        self.run = run[self.first]
-        self.best = np.maximum.reduceat(self.scores, self.first) if len(words) else np.zeros(0)
-        self.cells = np.searchsorted(words[self.first], np.arange(vocabulary + 1))
-
-    def top(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents; equal scores go to the smaller id."""
-        number = self.cells[words + 1] - self.cells[words]
-        cells, weight = _ranges(self.cells[words], number), np.repeat(weights, number)
-        bound = np.bincount(self.run[cells], self.best[cells] * weight, minlength=-(-len(self.ids) // RUN)) * (1 + 1e-9)
-        order = np.argsort(-bound, kind="stable")
-        ids, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        while at < len(order) and bound[order[at]] > 0 and (len(scores) < k or bound[order[at]] >= scores[-1]):
-            opened = np.zeros(len(bound), bool)
-            opened[order[at : at + step]] = True
-            inside = opened[self.run[cells]]
-            size = self.size[cells[inside]]
-            places = _ranges(self.first[cells[inside]], size)
-            total = np.bincount(self.rows[places], self.scores[places] * np.repeat(weight[inside], size), minlength=len(self.ids))
-            hit = np.flatnonzero(total > 0)
-            ids, scores = np.concatenate([ids, self.ids[hit]]), np.concatenate([scores, total[hit]])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, at, step = ids[best], scores[best], at + step, step * 2
-        return ids, scores
+        self.ids, self.words, self.scores = ids, words, scores
+        self.start = np.searchsorted(rows, np.arange(len(ids) + 1))
+        order = np.argsort(words, kind="stable")
+        self.rows, self.rough = rows[order], scores[order].astype(np.float32)
+        self.first = np.searchsorted(words[order], np.arange(vocabulary + 1))
+        held = np.diff(self.first)
+        frequent = np.argsort(-held, kind="stable")[:FREQUENT]
+        frequent = frequent[held[frequent] * SPREAD > len(ids)]
+        self.line = np.full(vocabulary, -1)
+        self.line[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((len(frequent), len(ids)), np.float32)
+        for line, word in zip(self.table, frequent):
+            part = slice(self.first[word], self.first[word + 1])
+            line[self.rows[part]] = self.rough[part]
+
+    def top(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the ``k`` best documents of each query; equal scores go to the smaller id."""
+        weights = np.zeros((len(queries), len(self.table)), np.float32)
+        for row, (words, times) in zip(weights, queries):
+            line = self.line[words]
+            row[line[line >= 0]] = times[line >= 0]
+        asked = np.zeros(len(self.line))
+        for near, (words, times) in zip(weights @ self.table, queries):
+            rare = self.line[words] < 0
+            start = self.first[words[rare]]
+            size = self.first[words[rare] + 1] - start
+            places = _ranges(start, size)
+            near += np.bincount(self.rows[places], self.rough[places] * np.repeat(times[rare], size), minlength=len(near))
+            asked[words] = times
+            at = self._candidates(near, k)
+            size = self.start[at + 1] - self.start[at]
+            places = _ranges(self.start[at], size)
+            score = np.bincount(np.repeat(np.arange(len(at)), size), self.scores[places] * asked[self.words[places]], minlength=len(at))
+            asked[words] = 0
+            best = np.lexsort((self.ids[at], -score))[:k]
+            yield self.ids[at[best]], score[best]
+
+    @staticmethod
+    def _candidates(near: np.ndarray, k: int) -> np.ndarray:
+        """Places of all documents whose exact score may be among the ``k`` best."""
+        best = np.maximum.reduceat(near, np.arange(0, len(near), RUN))
+        best = best if len(best) >= k else near
+        least = np.partition(best, len(best) - k)[len(best) - k] * (1 - SLACK) if len(best) >= k else 0
+        return np.flatnonzero((near >= least) & (near > 0))
 
 
 def search(docs: DataFrame, queries: DataFrame, *, k: int = 10) -> DataFrame:
@@ -137,9 +158,11 @@ def _search_block(docs: DataFrame, names: np.ndarray, wanted: list, vocabulary:
         for ids, lengths, words, rows, counts in _postings(batches, vocabulary):
             scores = rarity[words] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / mean))
             index = ShardIndex(ids, words, rows, scores, len(vocabulary))
-            for name, (asked, times) in zip(names, wanted):
-                best, score = index.top(asked, times, k)
-                yield pa.record_batch([pa.array(np.full(len(best), name)), pa.array(best), pa.array(score)], ["query_id", "doc_id", "score"])
+            for at in range(0, len(wanted), TOGETHER):
+                found = list(index.top(wanted[at : at + TOGETHER], k))
+                name = np.repeat(names[at : at + TOGETHER], [len(best) for best, _ in found])
+                columns = [name, *(np.concatenate(column) for column in zip(*found))]
+                yield pa.record_batch([pa.array(column) for column in columns], ["query_id", "doc_id", "score"])
 
     return docs.mapInArrow(find, "query_id long, doc_id long, score double")
 

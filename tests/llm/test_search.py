@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from roomsense.llm import search as module
@@ -56,3 +57,18 @@ def test_odd_rows(spark):
     got = sorted((r.query_id, r["rank"], r.doc_id) for r in search(docs, queries, k=2).collect())
     assert got in ([(1, 1, 1), (1, 2, 1), (4, 1, 5)], [(1, 1, 4), (1, 2, 1), (4, 1, 5)])
     assert search(docs.limit(0), queries).count() == search(docs, queries.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("frequent", [0, 8, 1024])
+def test_scores_closer_than_single_precision(monkeypatch, frequent):
+    monkeypatch.setattr(module, "FREQUENT", frequent)
+    draw, docs, vocabulary = np.random.default_rng(5), 900, 40
+    table = np.where(draw.random((docs, vocabulary)) < 0.3, 1 + draw.random((docs, vocabulary)) * 1e-9, 0)
+    rows, words = np.nonzero(table)
+    index = module.ShardIndex(np.arange(docs) * 3, words, rows, table[rows, words], vocabulary)
+    queries = [(np.arange(start, vocabulary, 2), np.full(len(range(start, vocabulary, 2)), 2.0)) for start in (0, 1, 39)]
+    for (asked, times), (ids, scores) in zip(queries, index.top(queries, 10), strict=True):
+        exact = table[:, asked] @ times
+        best = np.lexsort((np.arange(docs), -exact))[:10]
+        assert ids.tolist() == (best * 3).tolist()
+        assert scores == pytest.approx(exact[best], abs=1e-13)
