@@ -50,9 +50,24 @@ class LateDataJob:
             state_partitions=self.state_partitions,
         )
 
-    def dropped(self, spark: SparkSession, records: DataFrame) -> DataFrame:
-        """Windows that lost readings: all ``readings`` in ``records``, those ``counted`` by the stream, and those ``dropped``."""
-        whole, emitted = self._counts(usable_readings(records)), BatchLog(self.counts_root).all(spark)
+    @property
+    def _parts(self) -> BatchLog:
+        return BatchLog(f"{self.counts_root.rstrip('/')}-whole")
+
+    def count_part(self, records: DataFrame, part: int) -> None:
+        """Count all readings of one part of the topic, late or not; this can run beside the stream."""
+        self._parts.write_path(self._counts(usable_readings(records)), part)
+
+    def dropped(self, spark: SparkSession, records: DataFrame | None = None) -> DataFrame:
+        """Windows that lost readings: all ``readings``, those ``counted`` by the stream, and those ``dropped``.
+
+        All readings are those in ``records`` or, without ``records``, in the parts given to :meth:`count_part`.
+        """
+        if records is not None:
+            whole = self._counts(usable_readings(records))
+        else:
+            whole = self._parts.all(spark).groupBy("window_start", "window_end").agg(F.sum("readings").alias("readings"))
+        emitted = BatchLog(self.counts_root).all(spark)
         # A window's count only grows while it is open, so the greatest one emitted is its last.
         last = whole.limit(0) if emitted is None else emitted
         last = last.groupBy("window_start").agg(F.max("readings").alias("counted"))

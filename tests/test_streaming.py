@@ -317,6 +317,10 @@ def test_late_readings_are_counted_on_a_running_stream(spark, tmp_path):
     lost = job.dropped(spark, source.read(spark, READINGS_TOPIC)).collect()
     got = {(r.window_start.strftime("%H:%M:%S"), r.readings, r.counted, r.dropped) for r in lost}
     assert got == {("11:59:30", 2, 1, 1), ("12:00:00", 3, 2, 1)}
+    # Windows whose readings lie in several parts of the topic get the same counts.
+    for part in range(len(GOLDEN_BATCHES)):
+        job.count_part(source.read(spark, READINGS_TOPIC).where(F.col("batch") == part), part)
+    assert sorted(job.dropped(spark).collect()) == sorted(lost)
 
 
 def test_writers_of_one_topic_keep_each_others_records(spark, tmp_path):
